@@ -24,7 +24,7 @@ from dockflow.plans import quality as Q
 from dockflow.plans import reports as R
 from dockflow.plans.current import paris_docks_now as _paris_docks_now
 from dockflow.plans.snapshots import Batches, Snapshots, statement_snapshot_rows
-from dockflow.plans.star import Star, dim_city_rows, dim_station_rows
+from dockflow.plans.star import Star, dim_city_rows, dim_station_rows, materialize
 from dockflow.session import work_dir
 from dockflow.sources import json_scan as J
 from dockflow.sources import landing
@@ -39,8 +39,16 @@ def _raw(spark: SparkSession, source_dir: str) -> RawFeeds:
     return RawFeeds.read(spark, source_dir)
 
 
+def _classified(spark: SparkSession, raw: RawFeeds, job: str) -> DataFrame:
+    """The fetch classification, stored once per job run (one row per fetch) so that
+    every branch of the job's plan reads it instead of recomputing it."""
+    return materialize(spark, fetch_policy.classify_fetches(raw.feed_fetches),
+                       f"{work_dir(spark, job)}/fetch_policy")
+
+
 def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.rebuild(_raw(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return Star.rebuild(raw, _classified(spark, raw, "star"))
 
 
 def _usable(raw: RawFeeds) -> DataFrame:
@@ -175,7 +183,7 @@ def upsert_snapshot(spark, source_dir):
     """For days with two or more runs, merges the last run's readings into the first
     run's, replacing carried keys and keeping the rest."""
     raw = _raw(spark, source_dir)
-    classified = fetch_policy.classify_fetches(raw.feed_fetches)
+    classified = _classified(spark, raw, "upsert_snapshot")
     runs = classified.where(~F.col("run_aborted")).select("run_date", "run_started_at").distinct()
     per_day = runs.groupBy("run_date").agg(
         F.min("run_started_at").alias("first_run"), F.max("run_started_at").alias("last_run"),
@@ -197,11 +205,13 @@ def upsert_snapshot(spark, source_dir):
 # ---- checks ---------------------------------------------------------------------------
 
 def check_keys(spark, source_dir):
-    return Q.check_keys(_raw(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return Q.check_keys(raw, _classified(spark, raw, "check_keys"))
 
 
 def check_foreign_keys(spark, source_dir):
-    return Q.check_foreign_keys(_raw(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return Q.check_foreign_keys(raw, _classified(spark, raw, "check_foreign_keys"))
 
 
 def quarantine_bad_records(spark, source_dir):
@@ -287,7 +297,11 @@ def kpi_mean_bikes(spark, source_dir):
 
 
 def bikes_histogram(spark, source_dir):
-    return R.bikes_histogram(_star(spark, source_dir))
+    """Equal-width histogram of per-station mean bikes.  The means (one row per
+    station) are stored first, so the bounds and the bins read that small table."""
+    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir)),
+                        f"{work_dir(spark, 'bikes_histogram')}/means")
+    return R.equal_width_histogram(means, "avg_dock_available")
 
 
 def cities_ranked(spark, source_dir):
@@ -367,7 +381,9 @@ def approx_frequent_communes(spark, source_dir):
 
 def histogram_rounded_edges(spark, source_dir):
     from dockflow.plans.histogram import rounded_histogram
-    return rounded_histogram(R.avg_bikes_per_station(_star(spark, source_dir)), "avg_dock_available")
+    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir)),
+                        f"{work_dir(spark, 'histogram_rounded_edges')}/means")
+    return rounded_histogram(means, "avg_dock_available")
 
 
 # ---- feed quality -----------------------------------------------------------------
@@ -449,3 +465,41 @@ def scan_run_date(spark, source_dir, feed="paris", run_date=None):
     if run_date is None:
         return spark.createDataFrame([], out)
     return J.with_columns(J.scan_inferred(spark, archive, feed, str(run_date)), out)
+
+
+# ---- streaming ----------------------------------------------------------------------
+
+def stream_statement_upsert(spark, source_dir):
+    """Statement snapshot kept current as the feeds stream in."""
+    from dockflow.streaming import jobs as S
+    return S.stream_statement_upsert(spark, source_dir)
+
+
+def stream_latest_station_state(spark, source_dir):
+    """Every station's most recent reading across the streamed runs."""
+    from dockflow.streaming import jobs as S
+    return S.stream_latest_station_state(spark, source_dir)
+
+
+def stream_hourly_commune_readings(spark, source_dir):
+    """Paris records and bikes per commune and hour of arrival, from the streams."""
+    from dockflow.streaming import jobs as S
+    return S.stream_hourly_commune_readings(spark, source_dir)
+
+
+def stream_fetch_health(spark, source_dir):
+    """Fetch outcomes per feed and hour of arrival, from the streamed fetch log."""
+    from dockflow.streaming import jobs as S
+    return S.stream_fetch_health(spark, source_dir)
+
+
+def stream_empty_spells(spark, source_dir):
+    """Spells of consecutive runs in which a station had no bike, from the streams."""
+    from dockflow.streaming import jobs as S
+    return S.stream_empty_spells(spark, source_dir)
+
+
+def stream_raw_landing(spark, source_dir):
+    """Payloads landed continuously as runs complete; equals the batch landing."""
+    from dockflow.streaming import jobs as S
+    return S.stream_raw_landing(spark, source_dir)

@@ -105,6 +105,22 @@ def upsert_unpartitioned(spark: SparkSession, warehouse: str, name: str, batch:
     spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(table_path(warehouse, name))
 
 
+def for_partitioned_write(df: DataFrame, part: str | None) -> DataFrame:
+    """Groups rows by their table partition before a write, so each day lands in few
+    files instead of one file per task and day.  The rebalance is adaptive: small
+    days are packed together and a large day is split over several tasks."""
+    return df.hint("rebalance", part) if part else df
+
+
+def write_fresh(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> DataFrame:
+    """Writes a table that does not exist yet (no merge needed) and returns it as
+    stored."""
+    schema, _, part = schemas.TABLES[name]
+    w = for_partitioned_write(rows.select(*schemas.names(schema)), part).write.mode("errorifexists")
+    (w.partitionBy(part) if part else w).parquet(table_path(warehouse, name))
+    return read_table(spark, warehouse, name)
+
+
 def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> None:
     """Replaces the whole table with `rows`, staged first."""
     schema, _, part = schemas.TABLES[name]

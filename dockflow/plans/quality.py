@@ -94,9 +94,9 @@ def gbfs_unpaired_stations(raw: RawFeeds) -> DataFrame:
     )
 
 
-def check_keys(raw: RawFeeds) -> DataFrame:
+def check_keys(raw: RawFeeds, classified: DataFrame | None = None) -> DataFrame:
     """Key values occurring more than once in a run's normalised batch, and null keys."""
-    b = Batches.build(raw)
+    b = Batches.build(raw, classified=classified)
     return (
         key_violations(b.stations, "id", ["run_started_at"]).withColumn("table_name", F.lit("station_snapshot"))
         .unionByName(key_violations(b.statements, "station_id", ["run_started_at"])
@@ -106,10 +106,10 @@ def check_keys(raw: RawFeeds) -> DataFrame:
     ).select("table_name", "run_started_at", "key_value", "occurrences")
 
 
-def check_foreign_keys(raw: RawFeeds) -> DataFrame:
+def check_foreign_keys(raw: RawFeeds, classified: DataFrame | None = None) -> DataFrame:
     """Per load day, the statements the fact load drops, by first failing reason:
     no_station, bad_city_code, unknown_city."""
-    b = Batches.build(raw)
+    b = Batches.build(raw, classified=classified)
     snaps = Snapshots.from_batches(b)
     days = F.broadcast(days_for(b.classified, snaps).where(F.col("s_date").isNotNull()))
     st = snaps.statements.withColumnRenamed("created_date", "s_date").join(days, "s_date").select(

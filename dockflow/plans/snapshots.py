@@ -83,8 +83,13 @@ class Batches:
     cities: DataFrame
 
     @classmethod
-    def build(cls, raw: RawFeeds, run_dates: list | None = None) -> "Batches":
-        classified = fetch_policy.classify_fetches(raw.feed_fetches)
+    def build(cls, raw: RawFeeds, run_dates: list | None = None,
+              classified: DataFrame | None = None) -> "Batches":
+        """Normalised batches of the given run dates (all when None).  `classified`
+        may be a stored copy of the fetch classification, which keeps it out of
+        every branch of the plan."""
+        if classified is None:
+            classified = fetch_policy.classify_fetches(raw.feed_fetches)
         usable = fetch_policy.usable_fetches(classified)
         if run_dates is not None:
             usable = usable.where(F.col("run_date").isin(list(run_dates)))

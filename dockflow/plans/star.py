@@ -18,10 +18,17 @@ from dockflow import schemas
 from dockflow.functions import columns as C
 from dockflow.operators import fetch_policy
 from dockflow.operators.dedupe import latest_per_key
-from dockflow.plans.snapshots import Batches, Snapshots
+from dockflow.plans.snapshots import Batches, Snapshots, city_snapshot_rows, \
+    statement_snapshot_rows, station_snapshot_rows
 from dockflow.sources.tables import RawFeeds
 
 
+def materialize(spark, df: DataFrame, path: str) -> DataFrame:
+    """Writes a DataFrame as Parquet and reads it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dim_station_rows(station_snapshot: DataFrame) -> DataFrame:
     """One row per station id ever seen, from its row on its greatest load date."""
     cols = [c for c in schemas.names(schemas.DIM_STATION) if c != "id"]
@@ -125,8 +132,10 @@ class Star:
     fact_statement: DataFrame
 
     @classmethod
-    def rebuild(cls, raw: RawFeeds) -> "Star":
-        batches = Batches.build(raw)
+    def rebuild(cls, raw: RawFeeds, classified: DataFrame | None = None) -> "Star":
+        """The star as one lazy plan over the raw feeds.  Pass a stored copy of the
+        fetch classification to keep it out of every branch."""
+        batches = Batches.build(raw, classified=classified)
         snaps = Snapshots.from_batches(batches)
         days = days_for(batches.classified, snaps)
         return cls(
