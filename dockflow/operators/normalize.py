@@ -15,7 +15,8 @@ from dockflow import networks as N
 from dockflow import schemas
 from dockflow.functions import columns as C
 
-_NULL_TEXT = F.lit(None).cast("string")
+def _null_text():
+    return F.lit(None).cast("string")
 
 STATION_OUT = ["fetch_id"] + schemas.STATION_COLUMNS + ["run_started_at"]
 STATEMENT_OUT = ["fetch_id"] + schemas.STATEMENT_COLUMNS + ["run_started_at"]
@@ -38,7 +39,7 @@ def stations_paris(paris_feed: DataFrame, usable: DataFrame) -> DataFrame:
         "name",
         F.col("nom_arrondissement_communes").alias("city_name"),
         F.col("code_insee_commune").alias("city_code"),
-        _NULL_TEXT.alias("address"),
+        _null_text().alias("address"),
         C.to_float(F.col("coordonnees_geo.lon")).alias("longitude"),
         C.to_float(F.col("coordonnees_geo.lat")).alias("latitude"),
         F.col("is_installed").alias("status"),
@@ -106,7 +107,7 @@ def stations_gbfs(gbfs_status: DataFrame, gbfs_information: DataFrame, usable: D
         "name",
         F.lit(m.city_name).alias("city_name"),
         F.lit(m.city_code).alias("city_code"),
-        _NULL_TEXT.alias("address"),
+        _null_text().alias("address"),
         C.to_float(F.col("lon")).alias("longitude"),
         C.to_float(F.col("lat")).alias("latitude"),
         C.status_from_flag(F.col("is_installed")).alias("status"),
