@@ -436,7 +436,7 @@ STATION_STATUS_CHANGES_SQL = _q("""
 )
 SELECT id, count(*) AS days,
        CAST(sum(CASE WHEN n > 1 AND status IS DISTINCT FROM prev THEN 1 ELSE 0 END) AS BIGINT) AS changes,
-       arg_min(status, created_date) AS first_status, arg_max(status, created_date) AS last_status
+       arg_min_null(status, created_date) AS first_status, arg_max_null(status, created_date) AS last_status
 FROM seq GROUP BY id
 """)
 
@@ -497,10 +497,10 @@ runs AS (
 ),
 grouped AS (
   SELECT id, run_no, min(created_date) AS valid_from, max(created_date) AS valid_to,
-         arg_max(code, created_date) AS code, arg_max(name, created_date) AS name,
-         arg_max(city_code, created_date) AS city_code, arg_max(address, created_date) AS address,
-         arg_max(longitude, created_date) AS longitude, arg_max(latitude, created_date) AS latitude,
-         arg_max(status, created_date) AS status, arg_max(capacity, created_date) AS capacity
+         arg_max_null(code, created_date) AS code, arg_max_null(name, created_date) AS name,
+         arg_max_null(city_code, created_date) AS city_code, arg_max_null(address, created_date) AS address,
+         arg_max_null(longitude, created_date) AS longitude, arg_max_null(latitude, created_date) AS latitude,
+         arg_max_null(status, created_date) AS status, arg_max_null(capacity, created_date) AS capacity
   FROM runs GROUP BY id, run_no
 )
 SELECT id, valid_from, valid_to, code, name, city_code, address, longitude, latitude, status, capacity,
