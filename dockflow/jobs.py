@@ -112,7 +112,10 @@ def statements_all(spark, source_dir):
 def _load_snapshot(spark, source_dir, table):
     wh = work_dir(spark, table)
     create_table(spark, wh, table)
-    L.load_snapshots(spark, wh, Batches.build(_raw(spark, source_dir)), tables=(table,))
+    raw = _raw(spark, source_dir)
+    classified = _classified(spark, raw, table)
+    days = [r[0] for r in fetch_policy.load_days(classified).collect()]
+    L.load_snapshots(spark, wh, Batches.build(raw, classified=classified), tables=(table,), days=days)
     return read_table(spark, wh, table)
 
 
@@ -135,7 +138,10 @@ def _load_dimension(spark, source_dir, snap, dim, build):
     wh = work_dir(spark, dim)
     create_table(spark, wh, snap)
     create_table(spark, wh, dim)
-    L.load_snapshots(spark, wh, Batches.build(_raw(spark, source_dir)), tables=(snap,))
+    raw = _raw(spark, source_dir)
+    classified = _classified(spark, raw, dim)
+    days = [r[0] for r in fetch_policy.load_days(classified).collect()]
+    L.load_snapshots(spark, wh, Batches.build(raw, classified=classified), tables=(snap,), days=days)
     upsert_unpartitioned(spark, wh, dim, build(read_table(spark, wh, snap)))
     return read_table(spark, wh, dim)
 

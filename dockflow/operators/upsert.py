@@ -67,31 +67,49 @@ def _write_partitions(df: DataFrame, path: str, part: str) -> None:
        .partitionBy(part).parquet(path))
 
 
+def for_partitioned_write(df: DataFrame, part: str | None) -> DataFrame:
+    """Groups rows by their table partition before a write, so each day lands in few
+    files instead of one file per task and day.  The rebalance is adaptive: small
+    days are packed together and a large day is split over several tasks."""
+    return df.hint("rebalance", part) if part else df
+
+
+def _has_rows(spark: SparkSession, warehouse: str, name: str, part: str, days: list) -> bool:
+    """Whether the table holds rows on any of the days (reads partition folders only)."""
+    return read_table(spark, warehouse, name).where(F.col(part).isin(days)).limit(1).count() > 0
+
+
 def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: DataFrame,
-                       replace_partitions: bool = False) -> list:
+                       replace_partitions: bool = False, days: list | None = None) -> list:
     """Merges `batch` into a date-partitioned table on its key.
 
     Keys in the batch replace the stored rows (their nulls included); other keys of
     the touched days and all other days stay.  With replace_partitions the touched
-    days are rewritten from the batch alone.  Returns the touched partition values.
+    days are rewritten from the batch alone.  `days`, when given, bounds the days
+    the batch can touch: if the table holds none of them yet, the batch is written
+    straight to the table with no stage.  Returns the touched partition values (all of
+    `days` on that path).
     """
     schema, keys, part = schemas.TABLES[name]
     cols = schemas.names(schema)
     batch = batch.select(*cols)
+    if days is not None and (replace_partitions or not _has_rows(spark, warehouse, name, part, days)):
+        _write_partitions(for_partitioned_write(batch, part), table_path(warehouse, name), part)
+        return list(days)
     stage = stage_path(warehouse, name)
-    batch.write.mode("overwrite").partitionBy(part).parquet(stage)
+    for_partitioned_write(batch, part).write.mode("overwrite").partitionBy(part).parquet(stage)
     staged = spark.read.schema(schema).parquet(stage).select(*cols)
-    days = _partition_values(staged, part)
-    if not days:
+    touched = _partition_values(staged, part)
+    if not touched:
         return []
-    if not replace_partitions:
-        old = read_table(spark, warehouse, name).where(F.col(part).isin(days))
+    if not replace_partitions and _has_rows(spark, warehouse, name, part, touched):
+        old = read_table(spark, warehouse, name).where(F.col(part).isin(touched))
         merged = old.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
         stage2 = stage_path(warehouse, name)
         merged.write.mode("overwrite").partitionBy(part).parquet(stage2)
         staged = spark.read.schema(schema).parquet(stage2).select(*cols)
     _write_partitions(staged, table_path(warehouse, name), part)
-    return days
+    return touched
 
 
 def upsert_unpartitioned(spark: SparkSession, warehouse: str, name: str, batch: DataFrame) -> None:
@@ -105,13 +123,6 @@ def upsert_unpartitioned(spark: SparkSession, warehouse: str, name: str, batch:
     spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(table_path(warehouse, name))
 
 
-def for_partitioned_write(df: DataFrame, part: str | None) -> DataFrame:
-    """Groups rows by their table partition before a write, so each day lands in few
-    files instead of one file per task and day.  The rebalance is adaptive: small
-    days are packed together and a large day is split over several tasks."""
-    return df.hint("rebalance", part) if part else df
-
-
 def write_fresh(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> DataFrame:
     """Writes a table that does not exist yet (no merge needed) and returns it as
     stored."""
