@@ -45,6 +45,13 @@ def epoch_utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def epoch_to_iso(seconds: Column) -> Column:
+    """Epoch seconds as ISO 8601 text in UTC ('2024-03-01T23:30:00+00:00'), whatever
+    the session time zone."""
+    utc_wall = F.to_utc_timestamp(F.timestamp_seconds(seconds), F.current_timezone())
+    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
+
+
 def midnight(day: Column) -> Column:
     """A date widened to a timestamp at midnight, without time zone."""
     return day.cast("timestamp_ntz")

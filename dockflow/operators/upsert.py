@@ -81,7 +81,8 @@ def _has_rows(spark: SparkSession, warehouse: str, name: str, part: str, days: l
 
 def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: DataFrame,
                        replace_partitions: bool = False, days: list | None = None) -> list:
-    """Merges `batch` into a date-partitioned table on its key.
+    """Merges `batch` into a date-partitioned table on its key.  Stages are written
+    unpartitioned (a stage is read once, so per-day folders would only cost files).
 
     Keys in the batch replace the stored rows (their nulls included); other keys of
     the touched days and all other days stay.  With replace_partitions the touched
@@ -97,7 +98,7 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
         _write_partitions(for_partitioned_write(batch, part), table_path(warehouse, name), part)
         return list(days)
     stage = stage_path(warehouse, name)
-    for_partitioned_write(batch, part).write.mode("overwrite").partitionBy(part).parquet(stage)
+    batch.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(schema).parquet(stage).select(*cols)
     touched = _partition_values(staged, part)
     if not touched:
@@ -106,9 +107,9 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
         old = read_table(spark, warehouse, name).where(F.col(part).isin(touched))
         merged = old.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
         stage2 = stage_path(warehouse, name)
-        merged.write.mode("overwrite").partitionBy(part).parquet(stage2)
+        merged.write.mode("overwrite").parquet(stage2)
         staged = spark.read.schema(schema).parquet(stage2).select(*cols)
-    _write_partitions(staged, table_path(warehouse, name), part)
+    _write_partitions(for_partitioned_write(staged, part), table_path(warehouse, name), part)
     return touched
 
 
@@ -132,13 +133,16 @@ def write_fresh(spark: SparkSession, warehouse: str, name: str, rows: DataFrame)
     return read_table(spark, warehouse, name)
 
 
-def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> None:
-    """Replaces the whole table with `rows`, staged first."""
+def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFrame,
+                    staged: bool = False) -> None:
+    """Replaces the whole table with `rows`.  Rows that may read the table itself are
+    staged first; pass staged=True when they already come from a stage."""
     schema, _, part = schemas.TABLES[name]
     cols = schemas.names(schema)
-    stage = stage_path(warehouse, name)
-    w = rows.select(*cols).write.mode("overwrite")
-    (w.partitionBy(part) if part else w).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage).select(*cols)
-    w2 = staged.write.mode("overwrite")
-    (w2.partitionBy(part) if part else w2).parquet(table_path(warehouse, name))
+    rows = rows.select(*cols)
+    if not staged:
+        stage = stage_path(warehouse, name)
+        rows.write.mode("overwrite").parquet(stage)
+        rows = spark.read.schema(schema).parquet(stage).select(*cols)
+    w = for_partitioned_write(rows, part).write.mode("overwrite")
+    (w.partitionBy(part) if part else w).parquet(table_path(warehouse, name))

@@ -132,11 +132,21 @@ class Star:
     fact_statement: DataFrame
 
     @classmethod
-    def rebuild(cls, raw: RawFeeds, classified: DataFrame | None = None) -> "Star":
-        """The star as one lazy plan over the raw feeds.  Pass a stored copy of the
-        fetch classification to keep it out of every branch."""
+    def rebuild(cls, raw: RawFeeds, classified: DataFrame | None = None,
+                stage_dir: str | None = None) -> "Star":
+        """The star derived from the raw feeds in one pass.  Pass a stored copy of the
+        fetch classification to keep it out of every branch, and a stage folder to
+        store the three snapshots once (each feeds the dimensions, the fact and the
+        day map) instead of deriving them in every branch of a report's plan."""
         batches = Batches.build(raw, classified=classified)
         snaps = Snapshots.from_batches(batches)
+        if stage_dir is not None:
+            spark = raw.feed_fetches.sparkSession
+            snaps = Snapshots(
+                stations=materialize(spark, snaps.stations, f"{stage_dir}/station_snapshot"),
+                statements=materialize(spark, snaps.statements, f"{stage_dir}/statement_snapshot"),
+                cities=materialize(spark, snaps.cities, f"{stage_dir}/city_snapshot"),
+            )
         days = days_for(batches.classified, snaps)
         return cls(
             station_snapshot=snaps.stations,

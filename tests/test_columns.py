@@ -39,6 +39,15 @@ def test_dates_ignore_offsets_and_zones(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_epoch_to_iso_any_zone(spark):
+    df = spark.createDataFrame([(1709335800,), (None,)], "e long")
+    for zone in ("UTC", "Europe/Paris", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [r[0] for r in df.select(C.epoch_to_iso(F.col("e"))).collect()]
+        assert got == ["2024-03-01T23:30:00+00:00", None]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_valid_city_code(spark):
     df = spark.createDataFrame([("75056",), ("0",), ("00000",), (None,), ("2A004",), ("99999",)], "c string")
     got = [r[0] for r in df.select(C.valid_city_code(F.col("c"))).collect()]
