@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.common import WORD, saved
 
-PASSAGE, STRIDE = 32, 8
+PASSAGE, STRIDE = 32, 12
 SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
@@ -56,11 +56,12 @@ class LatentIndex:
     mass: np.ndarray            # squared idf of each word
     places: np.ndarray          # latent coordinates of each word, times its idf
     vectors: np.ndarray         # unit latent vectors of the passages
+    lengths: np.ndarray         # and their lengths before scaling
     owner: np.ndarray           # item of each passage
     least_mass: float
 
-    def candidates(self, words: list[str], cosine: float) -> dict[int, tuple[int, int]]:
-        """Items near some window, each with the span of windows near it."""
+    def candidates(self, words: list[str], cosine: float) -> dict[int, list[int]]:
+        """Items near some window, each with the first words of those windows."""
         get = self.vocabulary.get
         tokens = np.array([get(w, 0) for w in words], np.int32)
         n = max(len(tokens), PASSAGE)
@@ -68,30 +69,29 @@ class LatentIndex:
         starts = np.arange(0, n - PASSAGE + STRIDE, STRIDE)
         total = np.concatenate(([0.0], np.cumsum(self.mass[tokens])))
         starts = starts[total[starts + PASSAGE] - total[starts] >= self.least_mass]
-        found: dict[int, tuple[int, int]] = {}
+        found: dict[int, list[int]] = {}
         for at in range(0, len(starts), 4096):
             some = starts[at:at + 4096]
             latent = self.places[tokens[some[:, None] + np.arange(PASSAGE)]].sum(1)
             length = np.linalg.norm(latent, axis=1)
-            close = latent @ self.vectors.T >= cosine * np.maximum(length, 1e-9)[:, None]
+            # Near in angle, and with enough of the passage's weight to hold most of its words.
+            close = latent @ self.vectors.T >= cosine * np.maximum(np.maximum(length, 1e-9)[:, None], self.lengths)
             for w, p in zip(*np.nonzero(close), strict=True):
-                item, start = int(self.owner[p]), int(some[w])
-                low, high = found.get(item, (start, start))
-                found[item] = min(low, start), max(high, start)
+                found.setdefault(int(self.owner[p]), []).append(int(some[w]))
         return found
 
     def matches(self, text: str | None, cosine: float, same: float, reworded: float) -> list[tuple]:
         """(item id, share of its words in order, first word, last word) per item in the text."""
         words = WORD.findall((text or "").lower())
         out = []
-        for i, (low, high) in self.candidates(words, cosine).items() if words else ():
-            item = self.items[i]
-            best = (0.0, 0, 0)
-            # Regions of twice the item's length, so a long text adds no chance matches.
-            for start in range(max(0, low - len(item)), high + PASSAGE, max(len(item) // 2, 1)):
-                region = words[start:start + 2 * len(item)]
-                share = common_words(item, region) / len(item)
-                best = max(best, (share, -start, start + len(region)))
+        for i, windows in self.candidates(words, cosine).items() if words else ():
+            item, best = self.items[i], (0.0, 0, 0)
+            for window in dict.fromkeys(windows):
+                start = max(0, window - len(item))
+                region = words[start:window + PASSAGE + len(item)]
+                held = set(region)
+                if sum(w in held for w in item) >= reworded * len(item):  # else no subsequence is long enough
+                    best = max(best, (common_words(item, region) / len(item), -start, start + len(region)))
             share, start, end = best[0], -best[1], best[2]
             if share >= same or share >= reworded and common_words(
                     self.answers[i], words[start:end]) == len(self.answers[i]):
@@ -137,7 +137,8 @@ def _singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, seed: int = 1
                     t = np.asarray(tokens)
                     np.add.at(out, t, idf[t][:, None] * (idf[t] @ shared.value[t]))
             used = np.flatnonzero(out.any(1))
-            yield pd.DataFrame({"word": used, "row": list(out[used])})
+            if len(used):
+                yield pd.DataFrame({"word": used, "row": list(out[used])})
 
         product = np.zeros((len(idf), width))
         for r in rows.mapInPandas(multiply, "word long, row array<double>").toLocalIterator():
@@ -162,15 +163,16 @@ def build_index(docs: DataFrame, items: list[tuple], rank: int) -> LatentIndex |
     axes = _singular_vectors(rows, idf, rank)
     places = (axes * idf[:, None]).astype(np.float32)
     vectors = np.array([places[t].sum(0) for _, t in cut])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+    lengths = np.linalg.norm(vectors, axis=1)
+    vectors /= np.maximum(lengths, 1e-9)[:, None]
     mass = idf ** 2
     return LatentIndex([i for i, _, _ in items], [w for _, _, w in items], [answer(t) for _, t, _ in items],
-                       vocabulary, mass, places, vectors, np.array([n for n, _ in cut]),
-                       0.3 * min(float(mass[t].sum()) for _, t in cut))
+                       vocabulary, mass, places, vectors, lengths, np.array([n for n, _ in cut]),
+                       0.5 * min(float(mass[t].sum()) for _, t in cut))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-               item_id: str = "item_id", item_text: str = "text", rank: int = 128, cosine: float = 0.5,
+               item_id: str = "item_id", item_text: str = "text", rank: int = 128, cosine: float = 0.6,
                same: float = 0.8, reworded: float = 0.6, block: int = 2000) -> DataFrame:
     """(doc_id, item_id, overlap, first_word, last_word) for each benchmark item in a row of ``docs``.
 

@@ -260,7 +260,7 @@ def _log_inclusion(log_p: float, bar: float) -> float:
     return rate if rate < -30 else float(np.log(-np.expm1(-np.exp(min(rate, 50.0)))))
 
 
-def batches(texts: list[str], chars: int = 200_000) -> Iterator[tuple[int, int]]:
+def batches(texts: list[str], chars: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``chars`` characters, at least one text each."""
     start = size = 0
     for i, t in enumerate(texts):
