@@ -23,8 +23,9 @@ STATEMENT_OUT = ["fetch_id"] + schemas.STATEMENT_COLUMNS + ["run_started_at"]
 CITY_OUT = ["fetch_id"] + schemas.CITY_COLUMNS + ["run_started_at"]
 
 
-def _with_fetch(records: DataFrame, usable: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-    fetches = usable.where(F.col("feed").isin(*feeds)).select(
+def _with_fetch(records: DataFrame, usable: DataFrame, feeds: tuple[str, ...] | None = None) -> DataFrame:
+    """Records with their fetch; `feeds` leaves out those of any other feed."""
+    fetches = (usable if feeds is None else usable.where(F.col("feed").isin(*feeds))).select(
         "fetch_id", "feed", F.col("run_date").alias("created_date"), "run_started_at"
     )
     return records.join(fetches, "fetch_id")
@@ -70,7 +71,7 @@ def _stands_code(number):
 
 
 def stations_stands(stands_feed: DataFrame, usable: DataFrame) -> DataFrame:
-    r = _with_fetch(stands_feed, usable, tuple(n.name for n in N.STANDS_NETWORKS))
+    r = _with_fetch(stands_feed, usable)
     prefix, city_name, city_code = _stands_network(F.col("feed"))
     code = _stands_code(F.col("number"))
     return r.select(
@@ -131,7 +132,7 @@ def statements_paris(paris_feed: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def statements_stands(stands_feed: DataFrame, usable: DataFrame) -> DataFrame:
-    r = _with_fetch(stands_feed, usable, tuple(n.name for n in N.STANDS_NETWORKS))
+    r = _with_fetch(stands_feed, usable)
     prefix, _, _ = _stands_network(F.col("feed"))
     return r.select(
         "fetch_id",
