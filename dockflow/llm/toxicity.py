@@ -115,7 +115,8 @@ def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic
     if not n:
         return ToxicityModel({}, None, None, 0.0)
     key = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = saved(rows.filter(key < min(1.0, sample_rows / n) * 1_000_000).distinct())
+    # Boosting runs many short jobs over the sample, whose size is bounded: few tasks serve it best.
+    sample = saved(rows.filter(key < min(1.0, sample_rows / n) * 1_000_000).distinct().coalesce(8))
     rate = sample.agg(F.avg("toxic")).first()[0]
     if rate in (None, 0.0, 1.0):
         return ToxicityModel({}, None, None, float(rate or 0.0))
