@@ -20,10 +20,11 @@ from dockflow.operators.upsert import (
 )
 from dockflow.plans import analytics as A
 from dockflow.plans import loads as L
+from dockflow.plans import operations as O
 from dockflow.plans import quality as Q
 from dockflow.plans import reports as R
 from dockflow.plans.current import paris_docks_now as _paris_docks_now
-from dockflow.plans.snapshots import Batches, Snapshots, statement_snapshot_rows
+from dockflow.plans.snapshots import Batches, Snapshots, statement_run_rows, statement_snapshot_rows
 from dockflow.plans.star import Star, dim_city_rows, dim_station_rows, materialize
 from dockflow.session import work_dir
 from dockflow.sources import json_scan as J
@@ -392,6 +393,73 @@ def histogram_rounded_edges(spark, source_dir):
     return rounded_histogram(means, "avg_dock_available")
 
 
+# ---- operations ------------------------------------------------------------------------
+
+def station_occupancy_deciles(spark, source_dir):
+    return O.station_occupancy_deciles(_star(spark, source_dir))
+
+
+def network_capacity_trend(spark, source_dir):
+    return O.network_capacity_trend(_star(spark, source_dir))
+
+
+def commune_coverage_gaps(spark, source_dir):
+    return O.commune_coverage_gaps(_star(spark, source_dir))
+
+
+def _run_readings(spark, source_dir, job):
+    """One reading per station and non-aborted run."""
+    raw = _raw(spark, source_dir)
+    usable = fetch_policy.usable_fetches(_classified(spark, raw, job))
+    return statement_run_rows(normalize.statements_all(raw, usable))
+
+
+def station_hour_profile(spark, source_dir):
+    return O.station_hour_profile(_run_readings(spark, source_dir, "station_hour_profile"))
+
+
+def station_turnover(spark, source_dir):
+    return O.station_turnover(_run_readings(spark, source_dir, "station_turnover"))
+
+
+def _current_stations(spark, source_dir, job):
+    """The latest state of every station, stored once (one row per station)."""
+    return materialize(spark, O.current_stations(_star(spark, source_dir)), f"{work_dir(spark, job)}/stations")
+
+
+def nearest_alternative_station(spark, source_dir):
+    return O.nearest_alternative_station(_current_stations(spark, source_dir, "nearest_alternative_station"))
+
+
+def rebalancing_plan(spark, source_dir):
+    return O.rebalancing_plan(_current_stations(spark, source_dir, "rebalancing_plan"))
+
+
+def bikes_forecast(spark, source_dir):
+    """Forecast of the last seven days' bikes; the readings are stored once, as the
+    fitting and the forecast read them several times."""
+    readings = materialize(spark, _star(spark, source_dir).statement_snapshot,
+                           f"{work_dir(spark, 'bikes_forecast')}/readings")
+    return O.bikes_forecast(readings)
+
+
+def dashboard_refresh(spark, source_dir, warehouse=None):
+    """Loads what is new into a lasting warehouse, publishes the dashboard's tables and
+    the aborted runs under its ``reports`` folder, and returns all figures."""
+    raw, wh = _raw(spark, source_dir), (warehouse or work_dir(spark, "dashboard")).rstrip("/")
+    loaded = L.load_new_fetches(spark, raw, wh)
+    star = Star.stored(spark, wh)
+    if loaded:
+        tables = {"station_locations": R.station_locations, "cities_ranked": R.cities_ranked,
+                  "avg_bikes_per_station": R.avg_bikes_per_station, "top_stations": R.top_stations,
+                  "bikes_histogram": R.bikes_histogram}
+        for name, report in tables.items():
+            report(star).write.mode("overwrite").parquet(f"{wh}/reports/{name}")
+        fetch_policy.aborted_runs(fetch_policy.classify_fetches(raw.feed_fetches)).write.mode(
+            "overwrite").parquet(f"{wh}/reports/aborted_runs")
+    return R.dashboard_figures(star)
+
+
 # ---- feed quality -----------------------------------------------------------------
 
 def duplicate_record_report(spark, source_dir):
@@ -406,6 +474,11 @@ def late_fetch_report(spark, source_dir):
     return Q.late_fetch_report(_raw(spark, source_dir).feed_fetches)
 
 
+def aborted_run_report(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    return Q.aborted_run_report(raw, _classified(spark, raw, "aborted_run_report"))
+
+
 def gbfs_unpaired_stations(spark, source_dir):
     return Q.gbfs_unpaired_stations(_raw(spark, source_dir))
 

@@ -12,7 +12,8 @@ from dockflow.plans.reports import is_headline, join_station_city, latest
 from dockflow.plans.star import Star
 
 
-def _network(station_id):
+def network_name(station_id):
+    """Name of the network that a station id's prefix stands for."""
     prefix = F.split_part(station_id, F.lit("-"), F.lit(1))
     expr = None
     for p, name in sorted(PREFIX_TO_NETWORK.items()):
@@ -23,7 +24,7 @@ def _network(station_id):
 def network_daily_summary(star: Star) -> DataFrame:
     """Per network and load day: stations reporting, bikes present, free docks."""
     return star.statement_snapshot.groupBy(
-        _network(F.col("station_id")).alias("network"), "created_date"
+        network_name(F.col("station_id")).alias("network"), "created_date"
     ).agg(
         F.count("*").alias("stations"),
         F.sum("bicycle_available").cast("bigint").alias("bikes"),

@@ -127,3 +127,20 @@ def check_foreign_keys(raw: RawFeeds, classified: DataFrame | None = None) -> Da
     )
     return j.select(F.col("load_date").alias("created_date"), reason.alias("reason")).where(
         F.col("reason").isNotNull()).groupBy("created_date", "reason").agg(F.count("*").alias("statements"))
+
+
+def aborted_run_report(raw: RawFeeds, classified: DataFrame) -> DataFrame:
+    """Aborted runs by the feed and status that aborted them, with the records they
+    withheld and whether another run of the day was loaded."""
+    run = ["run_date", "run_started_at"]
+    aborted = classified.where("run_aborted").select(*run, "fetch_id")
+    records = None
+    for table in (raw.paris_feed, raw.stands_feed, raw.gbfs_status, raw.gbfs_information, raw.communes):
+        counts = table.groupBy("fetch_id").agg(F.count("*").alias("n"))
+        records = counts if records is None else records.unionByName(counts)
+    withheld = aborted.join(records, "fetch_id").groupBy(*run).agg(F.sum("n").alias("records_withheld"))
+    covered = classified.groupBy("run_date").agg(F.bool_or(~F.col("run_aborted")).alias("day_covered"))
+    return (classified.where("decision = 'abort'").groupBy(*run, "feed", "http_status").agg(F.count("*").alias("pages"))
+            .join(withheld, run, "left").join(covered, "run_date")
+            .select(*run, "feed", "http_status", "pages",
+                    F.coalesce("records_withheld", F.lit(0)).cast("bigint").alias("records_withheld"), "day_covered"))

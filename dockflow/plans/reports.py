@@ -8,6 +8,8 @@ evaluates once and uses to prune partitions of stored tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,3 +204,18 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = BINS) -> Data
 
 def bikes_histogram(star: Star) -> DataFrame:
     return equal_width_histogram(avg_bikes_per_station(star), "avg_dock_available")
+
+
+def dashboard_figures(star: Star) -> DataFrame:
+    """Every figure of the dashboard as one (panel, item, value) row."""
+    panels = [
+        ("stations", kpi_station_count(star), "status_choice", "stations"),
+        ("city_docks", docks_by_city(star), "city_id", "sum_bicycle_docks_available"),
+        ("top_stations", top_stations(star), "station_id", "avg_dock_available"),
+        ("total_docks", kpi_total_docks(star), None, "total_docks"),
+        ("reporting_stations", kpi_reporting_stations(star), None, "stations"),
+        ("mean_bikes", kpi_mean_bikes(star), None, "mean_bikes"),
+    ]
+    rows = [df.select(F.lit(panel).alias("panel"), (F.col(item) if item else F.lit("")).alias("item"),
+                      F.col(value).cast("double").alias("value")) for panel, df, item, value in panels]
+    return reduce(DataFrame.unionByName, rows)
