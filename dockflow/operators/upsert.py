@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dockflow import schemas
@@ -67,6 +68,20 @@ def _write_partitions(df: DataFrame, path: str, part: str) -> None:
        .partitionBy(part).parquet(path))
 
 
+def empty_partitions(spark: SparkSession, path: str, schema, part: str, days: list) -> None:
+    """Takes the rows of the given days out of a date-partitioned table, day by day; a
+    dynamic partition overwrite leaves days without new rows as they are."""
+    if not days:
+        return
+    try:
+        stored = spark.read.schema(schema).parquet(path).where(F.col(part).isin(days))
+    except AnalysisException:  # no table yet
+        return
+    rest = T.StructType([f for f in schema.fields if f.name != part])
+    for day in _partition_values(stored, part):
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{part}={day}")
+
+
 def for_partitioned_write(df: DataFrame, part: str | None) -> DataFrame:
     """Groups rows by their table partition before a write, so each day lands in few
     files instead of one file per task and day.  The rebalance is adaptive: small
@@ -96,6 +111,9 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
     batch = batch.select(*cols)
     if days is not None and (replace_partitions or not _has_rows(spark, warehouse, name, part, days)):
         _write_partitions(for_partitioned_write(batch, part), table_path(warehouse, name), part)
+        if replace_partitions:
+            filled = set(_partition_values(batch, part))
+            empty_partitions(spark, table_path(warehouse, name), schema, part, [d for d in days if d not in filled])
         return list(days)
     stage = stage_path(warehouse, name)
     batch.write.mode("overwrite").parquet(stage)

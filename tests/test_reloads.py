@@ -45,3 +45,17 @@ def test_stands_record_of_another_feed_fails(spark, build):
     fetches = spark.createDataFrame(scenario.fetches(), schemas.RAW_TABLES["feed_fetches"])
     with pytest.raises(Exception, match="not a stands network"):
         build(records, usable_fetches(classify_fetches(fetches))).collect()
+
+
+def test_reloaded_day_without_facts_keeps_none(spark, tmp_path):
+    tables = {name: [r for r in rows if r[0] < 10] for name, rows in scenario.tables().items()}
+    warehouse = str(tmp_path / "warehouse")
+    raw = RawFeeds.read(spark, scenario.write(spark, str(tmp_path / "first"), tables))
+    assert daily_load(spark, raw, warehouse, scenario.D1).count() > 0
+    # Invented correction: every station of the day now lies in no commune.
+    tables["paris_feed"] = [(*r[:4], None, *r[5:]) for r in tables["paris_feed"]]
+    tables["stands_feed"], tables["gbfs_status"] = [], []
+    raw = RawFeeds.read(spark, scenario.write(spark, str(tmp_path / "second"), tables))
+    for name in ("station_snapshot", "statement_snapshot"):
+        spark.createDataFrame([], schemas.TABLES[name][0]).write.mode("overwrite").parquet(table_path(warehouse, name))
+    assert daily_load(spark, raw, warehouse, scenario.D1).count() == 0
