@@ -119,12 +119,14 @@ def top_inner_products(vectors: DataFrame, *, k: int = 20, every: int = 20, bloc
 
     ``vectors`` holds (id long, v array<long>), see ``scaled_vectors``.  Query blocks
     meet candidate blocks, never single rows; each pair of blocks sends on k rows a query.
+    Shorter vectors, empty ones too, count as filled up with zeros.
     """
     spark = vectors.sparkSession
     vectors = saved(vectors)
-    width = vectors.agg(F.max(F.size("v"))).first()[0] or 0
-    if not width:
+    width = vectors.agg(F.max(F.size("v"))).first()[0]
+    if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width = max(width, 1)  # empty vectors count as zeros
     axes, head = _axes(vectors, width), max(1, round(width * head_share))
     length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     sized = vectors.withColumn("length", length)
