@@ -16,22 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only ever reduced to a minimum or joined one by one, never gathered in one place.
     """
     edges = saved(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = _signature(edges)
-    while True:
+    while not _hangs_on_roots(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         near = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         edges = both.filter("v > u").join(near, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         near = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = saved(edges.join(near, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                       .unionByName(near.select("u", F.col("m").alias("v"))).distinct())
-        after = _signature(edges)
-        if after == before:
-            break
-        before = after
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root"))).distinct())
 
 
-def _signature(edges: DataFrame):
-    """Equal for equal sets of edges."""
-    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+def _hangs_on_roots(edges: DataFrame) -> bool:
+    """Whether each larger node ``u`` has one edge and none of the smaller ones ``v`` is itself a ``u``."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.agg(F.count_if((F.col("up") > 1) | (F.col("up") > 0) & (F.col("down") > 0))).first()[0]

@@ -102,6 +102,12 @@ def similar_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     Texts without words, null counted as empty, are linked to equal texts only.  Rows
     with a null doc_id take part; a class of them alone has a null class_id.
     """
+    return _classified(docs, doc_id, text, threshold, n, tolerance, block).select(
+        "doc_id", "class_id", "n_links", "n_copies")
+
+
+def _classified(docs: DataFrame, doc_id: str, text: str, threshold: float, n: int, tolerance: float, block: int) -> DataFrame:
+    """The result of ``similar_texts`` with the key of each text and the root of its class."""
     def digests(frames):
         for frame in frames:
             rows = []
@@ -174,8 +180,8 @@ def similar_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
                      F.coalesce("links", F.lit(0)).alias("links")))
     first = names.groupBy("root").agg(F.min("first").alias("class_id"))
     named = names.join(first, "root").select(
-        "node", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
-    return members.select("doc_id", "node").join(named, "node").select("doc_id", "class_id", "n_links", "n_copies")
+        "node", "root", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
+    return members.select("doc_id", "text_key", "node").join(named, "node").drop("node")
 
 
 def exact_links(sets: list[np.ndarray], copies: np.ndarray, own: np.ndarray, across: bool,
@@ -207,14 +213,19 @@ def exact_links(sets: list[np.ndarray], copies: np.ndarray, own: np.ndarray, acr
     return links, root
 
 
-def drop_similar_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without near-duplicates: of each class the rows with its smallest doc_id stay.
+def drop_similar_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8,
+                       n: int = 5, tolerance: float = 1e-5, block: int = 512) -> DataFrame:
+    """``docs`` without near-duplicates: of each class the row with the smallest doc_id stays.
 
-    Of repeated rows with that id one stays; rows of an all-null class all stay.
+    Null ids come last.  Rows that share an id but not a class are judged one by one; of
+    rows with equal id and text one stays.
     """
-    found = similar_texts(docs, doc_id=doc_id, text=text, **options)
-    drop = found.filter("doc_id is not null and class_id is not null and doc_id <> class_id").select("doc_id").distinct()
-    repeated = found.filter("doc_id = class_id and n_copies > 0").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    kept = docs.join(drop, docs[doc_id].eqNullSafe(drop["doc_id"]), "left_anti")
-    again = kept.join(repeated, kept[doc_id] == repeated["doc_id"], "left_semi")
-    return kept.join(repeated, kept[doc_id] == repeated["doc_id"], "left_anti").unionByName(again.dropDuplicates([doc_id]))
+    rows = (_classified(docs, doc_id, text, threshold, n, tolerance, block)
+            .groupBy("root", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("__rows")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("__id"),
+                           F.col("text_key").alias("__text"), "__rows"))
+    keep = saved(rows.groupBy("root").agg(first.alias("first")).select("first.__id", "first.__text", "first.__rows"))
+    kept = docs.join(keep, F.col(f"`{doc_id}`").eqNullSafe(F.col("__id"))
+                     & (F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))) == F.col("__text")))
+    return (kept.filter("__rows = 1").unionByName(kept.filter("__rows > 1").dropDuplicates(["__id", "__text"]))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
