@@ -93,6 +93,7 @@ class Batches:
         usable = fetch_policy.usable_fetches(classified)
         if run_dates is not None:
             usable = usable.where(F.col("run_date").isin(list(run_dates)))
+            raw = raw.in_range_of(usable)
         return cls(
             classified=classified,
             usable=usable,

@@ -107,7 +107,9 @@ def fact_rows(snaps: Snapshots, days: DataFrame) -> DataFrame:
     )
 
 
-def days_for(classified: DataFrame, snaps: Snapshots) -> DataFrame:
+def days_for(classified: DataFrame, snaps: Snapshots | Batches) -> DataFrame:
+    """The day map.  Key resolution keeps a row of every date, so unresolved batches,
+    which cost no shuffle, give the same one as the snapshots."""
     return as_of_days(
         fetch_policy.load_days(classified),
         snapshot_dates(snaps.statements),
@@ -147,7 +149,7 @@ class Star:
                 statements=materialize(spark, snaps.statements, f"{stage_dir}/statement_snapshot"),
                 cities=materialize(spark, snaps.cities, f"{stage_dir}/city_snapshot"),
             )
-        days = days_for(batches.classified, snaps)
+        days = days_for(batches.classified, snaps if stage_dir is not None else batches)
         return cls(
             station_snapshot=snaps.stations,
             statement_snapshot=snaps.statements,

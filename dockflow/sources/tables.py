@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow import schemas
 
@@ -34,6 +35,16 @@ class RawFeeds:
     def read(cls, spark: SparkSession, source_dir: str) -> "RawFeeds":
         return cls(**{n: read_raw(spark, source_dir, n) for n in schemas.RAW_TABLES})
 
+    def in_range_of(self, fetches: DataFrame) -> "RawFeeds":
+        """The record tables between the smallest and the greatest id of `fetches`.
+
+        Fetch ids rise with time, so the range lets the scans skip other days.  It only
+        narrows what is read: records still have to be joined to their fetches."""
+        low, high = fetches.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        near = F.lit(False) if low is None else F.col("fetch_id").between(low, high)
+        return RawFeeds(feed_fetches=self.feed_fetches, **{
+            n: getattr(self, n).where(near) for n in schemas.RAW_TABLES if n != "feed_fetches"})
+
 
 def stream_glob(source_dir: str, name: str) -> str:
     """Path for a file stream over one raw table.  The file stream source needs a

@@ -5,12 +5,14 @@ fact is broadcast."""
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators import fetch_policy, normalize
 from dockflow.plans import reports as R
-from dockflow.plans.snapshots import statement_snapshot_rows
-from dockflow.plans.star import Star
+from dockflow.plans.current import paris_docks_now
+from dockflow.plans.snapshots import Batches, Snapshots, statement_snapshot_rows
+from dockflow.plans.star import Star, days_for
 from dockflow.sources.tables import RawFeeds
 
 from .conftest import data_dir
@@ -58,3 +60,31 @@ def test_report_top_k_is_a_top_k_sort(spark):
     star = Star.rebuild(RawFeeds.read(spark, data_dir("sf0.001")))
     plan = _plan(R.top_stations(star))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_loading_a_day_reads_a_range_of_fetch_ids(spark):
+    raw = RawFeeds.read(spark, data_dir("sf0.001"))
+    day = raw.feed_fetches.agg(F.max("run_date")).first()[0]
+    batches = Batches.build(raw, run_dates=[day])
+    for df in (batches.statements, batches.stations, batches.cities, paris_docks_now(raw)):
+        lines = _plan(df).splitlines()
+        scans = [line for i, line in enumerate(lines) if "PushedFilters" in line and "http_status" not in lines[i + 1]]
+        assert scans and all("GreaterThanOrEqual(fetch_id" in s and "LessThanOrEqual(fetch_id" in s for s in scans)
+
+
+def test_a_day_is_whole_when_fetch_ids_do_not_follow_time(spark):
+    raw = RawFeeds.read(spark, data_dir("sf0.001"))
+    mixed = RawFeeds(**{n: df.withColumn("fetch_id", F.xxhash64("fetch_id")) for n, df in vars(raw).items()})
+    day = raw.feed_fetches.agg(F.max("run_date")).first()[0]
+    plain, other = (sorted(map(str, Batches.build(r, run_dates=[day]).statements.drop("fetch_id").collect()))
+                    for r in (raw, mixed))
+    assert plain and plain == other
+    assert paris_docks_now(raw).collect() == paris_docks_now(mixed).collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_day_map_needs_no_key_resolution(spark, scale):
+    batches = Batches.build(RawFeeds.read(spark, data_dir(scale)))
+    plain, resolved = (days_for(batches.classified, b).orderBy("load_date").collect()
+                       for b in (batches, Snapshots.from_batches(batches)))
+    assert plain and plain == resolved
