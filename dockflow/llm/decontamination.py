@@ -1,10 +1,9 @@
 """Find benchmark passages, also reworded ones, inside documents.
 
-Benchmark items are cut into passages, weighted with TF-IDF over the whole corpus and
-projected onto the leading singular vectors of the passage matrix.  Windows of every
-document are projected likewise; a window close in angle to a passage makes the item a
-candidate.  A longest common subsequence of words then says how much of the item the
-document holds, and near misses must also hold the item's answer, its last sentence.
+An item is looked for wherever a stretch of a document holds enough of its words, so
+neither the text around an item nor the size of the benchmark can hide it.  A longest
+common subsequence of words then says how much of the item the stretch holds, and near
+misses must also hold the item's answer, its last sentence.
 """
 
 from __future__ import annotations
@@ -19,16 +18,11 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.common import WORD, saved
 
-PASSAGE, STRIDE = 32, 12
+# Words that a region has besides twice its item's, words between regions, and words searched at once.
+MARGIN, STRIDE, STRETCH = 44, 12, 504
 SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
-def passages(words: list[str]) -> list[list[str]]:
-    """Runs of at most PASSAGE words that cover an item; the last one ends with it."""
-    starts = [*range(0, max(len(words) - PASSAGE, 0), PASSAGE), max(len(words) - PASSAGE, 0)]
-    return [words[a:a + PASSAGE] for a in starts]
-
-
 def common_words(item: list[str], words: list[str]) -> int:
     """Length of the longest common subsequence, one bit per word of the item."""
     places: dict[str, int] = {}
@@ -47,133 +41,66 @@ def answer(text: str) -> list[str]:
     return next((w for s in reversed(SENTENCE_END.split(text.lower())) if (w := WORD.findall(s))), [])
 
 
+def holds(words: list[str], sentence: list[str]) -> bool:
+    """Whether all words of ``sentence`` stand in order, within twice its length."""
+    return any(w == sentence[0] and common_words(sentence, words[p:p + 2 * len(sentence)]) == len(sentence)
+               for p, w in enumerate(words))
+
+
 @dataclass
-class LatentIndex:
+class ItemIndex:
     ids: list
     items: list[list[str]]
     answers: list[list[str]]
-    vocabulary: dict[str, int]  # from 1; 0 stands for any other word
-    mass: np.ndarray            # squared idf of each word
-    places: np.ndarray          # latent coordinates of each word, times its idf
-    vectors: np.ndarray         # unit latent vectors of the passages
-    lengths: np.ndarray         # and their lengths before scaling
-    owner: np.ndarray           # item of each passage
-    least_mass: float
-
-    def candidates(self, words: list[str], cosine: float) -> dict[int, list[int]]:
-        """Items near some window, each with the first words of those windows."""
-        get = self.vocabulary.get
-        tokens = np.array([get(w, 0) for w in words], np.int32)
-        n = max(len(tokens), PASSAGE)
-        tokens = np.pad(tokens, (0, n + STRIDE - len(tokens)))
-        starts = np.arange(0, n - PASSAGE + STRIDE, STRIDE)
-        total = np.concatenate(([0.0], np.cumsum(self.mass[tokens])))
-        starts = starts[total[starts + PASSAGE] - total[starts] >= self.least_mass]
-        found: dict[int, list[int]] = {}
-        for at in range(0, len(starts), 4096):
-            some = starts[at:at + 4096]
-            latent = self.places[tokens[some[:, None] + np.arange(PASSAGE)]].sum(1)
-            length = np.linalg.norm(latent, axis=1)
-            # Near in angle, and with enough of the passage's weight to hold most of its words.
-            close = latent @ self.vectors.T >= cosine * np.maximum(np.maximum(length, 1e-9)[:, None], self.lengths)
-            for w, p in zip(*np.nonzero(close), strict=True):
-                found.setdefault(int(self.owner[p]), []).append(int(some[w]))
-        return found
-
-    def matches(self, text: str | None, cosine: float, same: float, reworded: float) -> list[tuple]:
+    lengths: np.ndarray
+    holders: dict[str, np.ndarray]  # items of each word, as often as they hold it
+
+    def sharing(self, words: list[str], share: float) -> np.ndarray:
+        """Items of whose words at least ``share`` are among ``words``."""
+        found = [self.holders[w] for w in self.holders.keys() & set(words)]
+        if not found:
+            return np.empty(0, np.int64)
+        return np.flatnonzero(np.bincount(np.concatenate(found), minlength=len(self.items)) / self.lengths >= share)
+
+    def matches(self, text: str | None, same: float, reworded: float) -> list[tuple]:
         """(item id, share of its words in order, first word, last word) per item in the text."""
         words = WORD.findall((text or "").lower())
-        out = []
-        for i, windows in self.candidates(words, cosine).items() if words else ():
-            item, best = self.items[i], (0.0, 0, 0)
-            for window in dict.fromkeys(windows):
-                start = max(0, window - len(item))
-                region = words[start:window + PASSAGE + len(item)]
-                held = set(region)
-                if sum(w in held for w in item) >= reworded * len(item):  # else no subsequence is long enough
-                    best = max(best, (common_words(item, region) / len(item), -start, start + len(region)))
-            share, start, end = best[0], -best[1], best[2]
-            if share >= same or share >= reworded and common_words(
-                    self.answers[i], words[start:end]) == len(self.answers[i]):
-                out.append((self.ids[i], share, start, end))
-        return out
-
-
-def _document_counts(docs: DataFrame, vocabulary: dict[str, int]) -> tuple[int, np.ndarray]:
-    """Number of documents, and of those that hold each word."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(frames):
-        get = shared.value.get
-        total = np.zeros(len(shared.value) + 1, np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                held = {get(w, 0) for w in set(WORD.findall((text or "").lower()))}
-                total[list(held | {0})] += 1
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"word": used, "n": total[used]})
-
-    rows = docs.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(vocabulary) + 1)
-    for r in rows:
-        counts[r["word"]] = r["n"]
-    return int(counts[0]), counts
-
-
-def _singular_vectors(rows: DataFrame, idf: np.ndarray, rank: int, seed: int = 11) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF rows (tokens array<int>), randomised.
-
-    Every pass multiplies the partitions' rows with a thin matrix where they lie.
-    """
-    width = min(rank + 10, len(idf))
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(idf), width)))[0]
-    for _ in range(3):
-        shared = rows.sparkSession.sparkContext.broadcast(basis)
-
-        def multiply(frames, shared=shared):
-            out = np.zeros((len(idf), width))
-            for frame in frames:
-                for tokens in frame["tokens"]:
-                    t = np.asarray(tokens)
-                    np.add.at(out, t, idf[t][:, None] * (idf[t] @ shared.value[t]))
-            used = np.flatnonzero(out.any(1))
-            if len(used):
-                yield pd.DataFrame({"word": used, "row": list(out[used])})
-
-        product = np.zeros((len(idf), width))
-        for r in rows.mapInPandas(multiply, "word long, row array<double>").toLocalIterator():
-            product[r["word"]] += r["row"]
-        basis, values, _ = np.linalg.svd(product, full_matrices=False)
-    keep = values[:rank] > 1e-9 * max(values[0], 1e-300)
-    return basis[:, :rank][:, keep]
-
-
-def build_index(docs: DataFrame, items: list[tuple], rank: int) -> LatentIndex | None:
-    """Index (item id, text) pairs against word frequencies of all ``docs`` (text)."""
-    spark = docs.sparkSession
+        reach = 2 * int(self.lengths.max()) + MARGIN
+        best: dict[int, tuple] = {}
+        for begin in range(0, len(words), STRETCH):
+            some = words[begin:begin + STRETCH + reach]
+            starts = np.arange(0, min(STRETCH, len(some)), STRIDE)
+            for i in self.sharing(some, reworded).tolist():
+                item, own = self.items[i], set(self.items[i])
+                places = [p for p, w in enumerate(some) if w in own]
+                size = 2 * len(item) + MARGIN
+                first, last = np.searchsorted(places, starts), np.searchsorted(places, starts + size)
+                # No subsequence is longer than the number of the item's words in the region.
+                for r in np.flatnonzero((last - first) / len(item) >= reworded):
+                    share = common_words(item, [some[p] for p in places[first[r]:last[r]]]) / len(item)
+                    start = int(starts[r])
+                    if share >= same or share >= reworded and holds(some[start:start + size], self.answers[i]):
+                        start += begin
+                        best[i] = max(best.get(i, (0.0,)), (share, -start, min(start + size, len(words))))
+        return [(self.ids[i], share, -start, end) for i, (share, start, end) in best.items()]
+
+
+def build_index(items: list[tuple]) -> ItemIndex | None:
+    """Index (item id, text) pairs by their words; None if no text has any."""
     items = [(i, t, w) for i, t in items if (w := WORD.findall((t or "").lower()))]
     if not items:
         return None
-    vocabulary = {w: n for n, w in enumerate(sorted({w for _, _, ws in items for w in ws}), 1)}
-    size, held = _document_counts(docs, vocabulary)
-    idf = np.log((size + 1) / (held + 1)) + 0.01
-    idf[0] = 0.0
-    cut = [(n, [vocabulary[w] for w in p]) for n, (_, _, ws) in enumerate(items) for p in passages(ws)]
-    rows = spark.createDataFrame([(t,) for _, t in cut], "tokens array<int>")
-    axes = _singular_vectors(rows, idf, rank)
-    places = (axes * idf[:, None]).astype(np.float32)
-    vectors = np.array([places[t].sum(0) for _, t in cut])
-    lengths = np.linalg.norm(vectors, axis=1)
-    vectors /= np.maximum(lengths, 1e-9)[:, None]
-    mass = idf ** 2
-    return LatentIndex([i for i, _, _ in items], [w for _, _, w in items], [answer(t) for _, t, _ in items],
-                       vocabulary, mass, places, vectors, lengths, np.array([n for n, _ in cut]),
-                       0.5 * min(float(mass[t].sum()) for _, t in cut))
+    holders: dict[str, list[int]] = {}
+    for n, (_, _, words) in enumerate(items):
+        for w in words:
+            holders.setdefault(w, []).append(n)
+    return ItemIndex([i for i, _, _ in items], [w for _, _, w in items], [answer(t) for _, t, _ in items],
+                     np.array([len(w) for _, _, w in items]), {w: np.array(n) for w, n in holders.items()})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-               item_id: str = "item_id", item_text: str = "text", rank: int = 128, cosine: float = 0.6,
-               same: float = 0.8, reworded: float = 0.6, block: int = 2000) -> DataFrame:
+               item_id: str = "item_id", item_text: str = "text", same: float = 0.8, reworded: float = 0.6,
+               block: int = 2000) -> DataFrame:
     """(doc_id, item_id, overlap, first_word, last_word) for each benchmark item in a row of ``docs``.
 
     ``overlap`` is the share of the item's words that the document holds in order; it is
@@ -191,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id",
               f"{benchmark.schema[item_id].dataType.simpleString()}, overlap double, first_word int, last_word int")
     out = spark.createDataFrame([], schema)
     for b in range(blocks):
-        index = build_index(held.select("text"), [(r["id"], r["text"]) for r in items.filter(F.col("block") == b).collect()], rank)
+        index = build_index([(r["id"], r["text"]) for r in items.filter(F.col("block") == b).collect()])
         if index is None:
             continue
         shared = spark.sparkContext.broadcast(index)
@@ -199,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id",
         def search(frames, shared=shared):
             for frame in frames:
                 found = [(d, *m) for d, t in zip(frame["doc_id"], frame["text"], strict=True)
-                         for m in shared.value.matches(t, cosine, same, reworded)]
+                         for m in shared.value.matches(t, same, reworded)]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "overlap", "first_word", "last_word"])
 
         out = out.unionByName(held.mapInPandas(search, schema))
