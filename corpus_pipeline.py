@@ -39,8 +39,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sampled segmentations of each text."""
-    return piece_sampling.sample_segmentations(docs, piece_sampling.read_model())
+    """Sampled segmentations of each text, and whether each decodes to it."""
+    model = piece_sampling.read_model()
+    return piece_sampling.compare_decoded(piece_sampling.sample_segmentations(docs, model), model)
 
 
 STAGES = [

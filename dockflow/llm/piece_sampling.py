@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -323,8 +324,16 @@ def decode_pieces(df: DataFrame, model: bytes, *, pieces: str = "pieces", into:
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<string>")
-    def decode(column):
+    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = Pieces(shared.value)
-        return column.map(lambda ways: None if ways is None else [known.decode(w) for w in ways])
+        for column in columns:
+            yield column.map(lambda ways: None if ways is None else [known.decode(w.tolist()) for w in ways])
 
     return df.withColumn(into, decode(F.col(pieces)))
+
+
+def compare_decoded(df: DataFrame, model: bytes, *, text: str = "text", into: str = "reads_back") -> DataFrame:
+    """``df`` with, per segmentation in ``pieces``, whether it decodes to ``text`` (null counts as empty)."""
+    return (decode_pieces(df, model, into="__decoded")
+            .withColumn(into, F.transform("__decoded", lambda d: d == F.coalesce(F.col(text), F.lit(""))))
+            .drop("__decoded"))
