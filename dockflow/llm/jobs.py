@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import decontamination, inner_product_topk, language_filters, line_templates, ngram_join
-from dockflow.llm import html_text, piece_sampling, secret_ownership, toxicity
+from dockflow.llm import filter_audit, fingerprint_groups, html_text, piece_sampling, secret_ownership, toxicity
 from dockflow.llm.common import held_out, table
 
 
@@ -65,3 +65,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(table(spark, folder, "documents"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group that near-equal fingerprints make."""
+    return fingerprint_groups.fingerprint_groups(table(spark, folder, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, per language."""
+    return filter_audit.audit_orders(filter_audit.failure_cells(table(spark, folder, "documents"), table(spark, folder, "labels")))
