@@ -43,9 +43,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two segmentations into model pieces of every document, and whether each decodes to its text."""
-    model = piece_sampling.read_model()
-    sampled = piece_sampling.sample_segmentations(table(spark, folder, "documents").select("doc_id", "text"), model)
-    return piece_sampling.compare_decoded(sampled, model).drop("text")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return piece_sampling.sample_segmentations(docs, piece_sampling.read_model()).drop("text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -281,19 +281,21 @@ def read_model(path: str | None = None) -> bytes:
 
 def sample_segmentations(docs: DataFrame, model: bytes, *, key: str = "doc_id", text: str = "text",
                          k: int = 2) -> DataFrame:
-    """``docs`` with ``pieces`` (k arrays of piece ids), ``log_prob`` and ``log_inclusion``.
+    """``docs`` with ``pieces`` (k arrays of piece ids), ``log_prob``, ``log_inclusion`` and ``reads_back``.
 
     Segmentations of one row differ; a text with fewer than k ways gives all of them.  Draws
     are seeded with ``key``: equal keys and texts give equal results.  ``log_inclusion``
     is the log of the probability that a segmentation is among the k, for weighting.
+    Each segmentation is decoded again; ``reads_back`` tells whether that gives the text.
     Null counts as empty, whose one segmentation is the space that encoding adds.
     Columns named like the new ones are replaced.  A NUL character reads back as U+2581.
     """
-    new = ("pieces", "log_prob", "log_inclusion")
+    new = ("pieces", "log_prob", "log_inclusion", "reads_back")
     held = docs.drop(*new)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([*held.schema.fields, T.StructField("pieces", T.ArrayType(T.ArrayType(T.IntegerType()))),
-                           *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in new[1:]]])
+                           *[T.StructField(c, T.ArrayType(T.DoubleType())) for c in new[1:3]],
+                           T.StructField("reads_back", T.ArrayType(T.BooleanType()))])
 
     def sample(arrived):
         pieces = Pieces(shared.value)
@@ -307,13 +309,16 @@ def sample_segmentations(docs: DataFrame, model: bytes, *, key: str = "doc_id",
                 ids = [lattice.ids(steps, pieces) for ways in found for steps, _, _ in ways]
                 counts = [len(ways) for ways in found]
                 probs, inclusions = ([x[i] for ways in found for x in ways] for i in (1, 2))
+                same = [pieces.decode(x.tolist()) == texts[t] for t, x in
+                        zip(np.repeat(np.arange(a, b), counts).tolist(), ids, strict=True)]
                 outer = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
                 inner = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in ids]))), pa.int32())
                 lists = pa.ListArray.from_arrays(outer, pa.ListArray.from_arrays(inner, pa.array(np.concatenate(ids), pa.int32())))
                 part = rows.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, lists, pa.ListArray.from_arrays(outer, pa.array(probs, pa.float64())),
-                     pa.ListArray.from_arrays(outer, pa.array(inclusions, pa.float64()))],
+                     pa.ListArray.from_arrays(outer, pa.array(inclusions, pa.float64())),
+                     pa.ListArray.from_arrays(outer, pa.array(same, pa.bool_()))],
                     names=[*part.schema.names, *new])
 
     return held.withColumn("__seed", F.xxhash64(F.col(key))).mapInArrow(sample, schema)
