@@ -99,16 +99,17 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray,
         if not len(alive):
             break  # every later vector is shorter
         bound = q_turned[alive, :head] @ v_turned[a:b, :head].T + np.outer(q_rest[alive], v_rest[a:b])
-        qi, vi = np.nonzero(bound >= need[alive, None])
-        qi, vi = alive[qi], vi + a
-        other = query_ids[qi] != ids[vi]
-        qi, vi = qi[other], vi[other]
-        for c in range(0, len(qi), 1 << 19):
-            x, y = qi[c:c + (1 << 19)], vi[c:c + (1 << 19)]
-            scores = np.einsum("ij,ij->i", queries[x], vectors[y]).astype(np.int64)
-            use = scores >= np.maximum(best.floor(), floor)[x]
-            if use.any():
-                best.add(x[use], ids[y[use]], scores[use])
+        near = bound >= need[alive, None]
+        qi, vi = alive[near.any(1)], np.flatnonzero(near.any(0)) + a
+        # Whole numbers below 2**53 multiply and add exactly as doubles.
+        scores = queries[qi] @ vectors[vi].T
+        scores[query_ids[qi][:, None] == ids[vi]] = -np.inf
+        least = need[qi] + 0.5
+        if len(vi) > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        x, y = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        if len(x):
+            best.add(qi[x], ids[vi[y]], scores[x, y].astype(np.int64))
     return best
 
 
@@ -146,23 +147,30 @@ def top_inner_products(vectors: DataFrame, *, k: int = 20, every: int = 20, bloc
     def pack(rows: pd.DataFrame, queries: bool) -> pd.DataFrame:
         m, ids = _matrix(rows["v"], width), rows["id"].to_numpy(np.int64)
         out = {"ids": [ids.tobytes()], "rows": [m.astype(np.int64).tobytes()]}
+        lengths = np.sqrt((m ** 2).sum(1))
         if queries:
             turned, known, known_ids = seeds.value
-            found = search_block(m, ids, np.full(len(m), NONE), known, known_ids, turned, k, head)
-            out["floor"] = [found.floor().tobytes()]
+            floor = search_block(m, ids, np.full(len(m), NONE), known, known_ids, turned, k, head).floor()
+            out["floor"] = [floor.tobytes()]
+            # A vector shorter than this cannot reach the floor of any query in the block.
+            out["need"] = [float(np.where(floor > 0, (floor - 0.5) / np.maximum(lengths, 1.0), 0.0).min())]
+        else:
+            out["longest"] = [float(lengths.max())]
         return pd.DataFrame(out)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = "ids binary, rows binary"
     asked = (sized.filter(F.pmod("id", F.lit(every)) == 0).select("id", "v")
-             .mapInPandas(lambda f: packed(f, True), f"{kind}, floor binary"))
+             .mapInPandas(lambda f: packed(f, True), f"{kind}, floor binary, need double"))
     # Ranges of length keep each block's longest vector close to its shortest.
-    offered = (sized.repartitionByRange(parts, F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-               .select("id", "v").mapInPandas(lambda f: packed(f, False), kind))
-    lanes = F.pmod(F.xxhash64("ids"), F.lit(parts))
-    a = asked.select(F.col("ids").alias("query_ids"), F.col("rows").alias("queries"), "floor",
-                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("lane"))
-    b = offered.withColumn("lane", lanes.cast("int"))
+    offered = saved(sized.repartitionByRange(parts, F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
+                    .select("id", "v").mapInPandas(lambda f: packed(f, False), f"{kind}, longest double")
+                    .withColumn("lane", F.spark_partition_id()))
+    # One length per lane: query blocks are sent only to lanes with vectors long enough for them.
+    lanes = F.array(*[F.struct(F.lit(r.lane).alias("lane"), F.lit(r.longest).alias("longest"))
+                      for r in offered.groupBy("lane").agg(F.max("longest").alias("longest")).collect()])
+    a = asked.select(F.col("ids").alias("query_ids"), F.col("rows").alias("queries"), "floor", "need", F.explode(
+        F.transform(F.filter(lanes, lambda x: x["longest"] >= F.col("need")), lambda x: x["lane"])).alias("lane"))
 
     def search(frames):
         turned = seeds.value[0]
@@ -178,7 +186,7 @@ def top_inner_products(vectors: DataFrame, *, k: int = 20, every: int = 20, bloc
                                     "vec_id": found.ids[real], "score": found.scores[real]})
 
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (b.join(a, "lane").select("ids", "rows", "query_ids", "queries", "floor")
+    return (offered.join(a, "lane").filter("longest >= need").select("ids", "rows", "query_ids", "queries", "floor")
             .mapInPandas(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
