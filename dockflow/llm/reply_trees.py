@@ -74,9 +74,10 @@ def format_threads(messages: DataFrame, *, tree: str = "tree_id", node: str = "n
               .withColumn("branch", F.row_number().over(best)).filter(F.col("branch") <= branches))
     path = leaves.select("tree", "branch", F.col("score").alias("path_score"), "node")
     # Every distance to the leaf is one sum of powers of two, so each ancestor joins once.
+    # Each step reads the path twice; saved, it stays one scan instead of doubling the plan.
     for step in reversed(steps):
-        path = path.unionByName(path.join(step, ["tree", "node"])
-                                .select("tree", "branch", "path_score", F.col("up").alias("node")))
+        path = saved(path.unionByName(path.join(step, ["tree", "node"])
+                                      .select("tree", "branch", "path_score", F.col("up").alias("node"))))
     turns = (path.join(reached.select("tree", "node", "depth"), ["tree", "node"])
              .join(rows.select("tree", "node", "role", "text"), ["tree", "node"])
              .groupBy("tree", "branch", "path_score")
