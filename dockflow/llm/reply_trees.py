@@ -61,11 +61,12 @@ def format_threads(messages: DataFrame, *, tree: str = "tree_id", node: str = "n
         if len(steps) == limit or not links.filter("up is not null").take(1):
             break
         steps.append(links.filter("up is not null").select("tree", "node", "up"))
-        a, b = links.alias("a"), links.alias("b")
-        links = (a.join(b, (F.col("a.tree") == F.col("b.tree")) & (F.col("a.up") == F.col("b.node")), "left")
-                 .select("a.tree", "a.node", "b.up",
-                         (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score"),
-                         (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth")))
+        # Messages that have reached their root wait; only long threads go on.
+        a, b = links.filter("up is not null").alias("a"), links.alias("b")
+        links = (a.join(b, (F.col("a.tree") == F.col("b.tree")) & (F.col("a.up") == F.col("b.node")))
+                 .select("a.tree", "a.node", "b.up", (F.col("a.score") + F.col("b.score")).alias("score"),
+                         (F.col("a.depth") + F.col("b.depth")).alias("depth"))
+                 .unionByName(links.filter("up is null")))
     reached = links.filter("up is null").select("tree", "node", "score", "depth")
 
     parents = rows.select("tree", F.col("parent").alias("node")).filter("node is not null").distinct()
