@@ -20,10 +20,11 @@ STEPS_SQL = """
 WITH RECURSIVE steps (filter_order, step, applied, bit, mask, removed, redundant) AS (
   SELECT '', 0, 0, 0, mask, false, false FROM {masks}
   UNION ALL
-  SELECT concat(s.filter_order, f.letter), s.step + 1, s.applied | f.bit, f.bit, s.mask,
-         (s.mask & f.bit) > 0 AND (s.mask & s.applied) = 0,
-         (s.mask & f.bit) > 0 AND (s.mask & s.applied) > 0
-  FROM steps s JOIN {filters} f ON (s.applied & f.bit) = 0
+  SELECT concat(filter_order, substring(:filters, i + 1, 1)), step + 1, applied | shiftleft(1, i), shiftleft(1, i), mask,
+         (mask & shiftleft(1, i)) > 0 AND (mask & applied) = 0,
+         (mask & shiftleft(1, i)) > 0 AND (mask & applied) > 0
+  FROM (SELECT *, explode(sequence(0, length(:filters) - 1)) AS i FROM steps WHERE step < length(:filters))
+  WHERE (applied & shiftleft(1, i)) = 0
 )
 SELECT c.part, s.filter_order, s.step,
        sum(if((s.mask & s.applied) = 0, c.docs, 0)) AS kept,
@@ -94,9 +95,8 @@ def audit_orders(cells: DataFrame, filters: str = "ABCDE") -> DataFrame:
     filter removes in all orders.  Without cells the result is empty.
     """
     spark = cells.sparkSession
-    letters = spark.createDataFrame([(f, 1 << i) for i, f in enumerate(filters)], "letter string, bit int")
     masks = spark.range(1 << len(filters)).select(F.col("id").cast("int").alias("mask"))
-    steps = saved(spark.sql(STEPS_SQL, masks=masks, filters=letters, cells=cells))
+    steps = saved(spark.sql(STEPS_SQL, {"filters": filters}, masks=masks, cells=cells))
     orders = steps.filter(F.col("step") == len(filters)).select("part", F.col("filter_order").alias("whole"))
     prefixes = orders.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(filters))))).withColumn(
         "filter_order", F.expr("left(whole, step)"))
