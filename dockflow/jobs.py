@@ -551,13 +551,13 @@ def scan_run_date(spark, source_dir, feed="paris", run_date=None):
 def stream_statement_upsert(spark, source_dir):
     """Statement snapshot kept current as the feeds stream in."""
     from dockflow.streaming import jobs as S
-    return S.stream_statement_upsert(spark, source_dir)
+    return S.stream_statement_upsert(spark, source_dir, closed=True)
 
 
 def stream_latest_station_state(spark, source_dir):
     """Every station's most recent reading across the streamed runs."""
     from dockflow.streaming import jobs as S
-    return S.stream_latest_station_state(spark, source_dir)
+    return S.stream_latest_station_state(spark, source_dir, closed=True)
 
 
 def stream_hourly_commune_readings(spark, source_dir):
@@ -575,10 +575,10 @@ def stream_fetch_health(spark, source_dir):
 def stream_empty_spells(spark, source_dir):
     """Spells of consecutive runs in which a station had no bike, from the streams."""
     from dockflow.streaming import jobs as S
-    return S.stream_empty_spells(spark, source_dir)
+    return S.stream_empty_spells(spark, source_dir, closed=True)
 
 
 def stream_raw_landing(spark, source_dir):
     """Payloads landed continuously as runs complete; equals the batch landing."""
     from dockflow.streaming import jobs as S
-    return S.stream_raw_landing(spark, source_dir)
+    return S.stream_raw_landing(spark, source_dir, closed=True)

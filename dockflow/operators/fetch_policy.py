@@ -40,6 +40,19 @@ def classify_fetches(feed_fetches: DataFrame) -> DataFrame:
     )
 
 
+def open_runs(feed_fetches: DataFrame) -> DataFrame:
+    """Runs whose fetches are not all logged yet: (run_date, run_started_at).
+
+    A run fetches every station feed, page by page from 0, so a feed without a line or a
+    gap in its pages tells that lines are missing.  A missing last page leaves no gap.
+    """
+    feeds = feed_fetches.where(F.col("feed").isin(*STATION_FEEDS)).groupBy("run_date", "run_started_at", "feed").agg(
+        F.max("page").alias("last"), F.count_distinct("page").alias("pages"))
+    whole = feeds.where("pages = last + 1").groupBy("run_started_at").agg(F.count("*").alias("feeds")).where(
+        F.col("feeds") == len(STATION_FEEDS))
+    return feed_fetches.select("run_date", "run_started_at").distinct().join(whole, "run_started_at", "left_anti")
+
+
 def usable_fetches(classified: DataFrame) -> DataFrame:
     """Fetches whose records may be loaded: answered 200 in a run that did not abort."""
     return classified.where((F.col("decision") == "ok") & ~F.col("run_aborted")).select(
