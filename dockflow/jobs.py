@@ -47,7 +47,10 @@ def _classified(spark: SparkSession, raw: RawFeeds, job: str) -> DataFrame:
                        f"{work_dir(spark, job)}/fetch_policy")
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
+def _star(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> Star:
+    """The tables of a warehouse that loads keep, or else derived from the raw feeds."""
+    if warehouse:
+        return Star.stored(spark, warehouse)
     raw = _raw(spark, source_dir)
     return Star.rebuild(raw, _classified(spark, raw, "star"))
 
@@ -231,92 +234,92 @@ def quarantine_bad_records(spark, source_dir):
 
 # ---- star reports ---------------------------------------------------------------------
 
-def latest_snapshot(spark, source_dir):
-    return R.latest_snapshot(_star(spark, source_dir))
+def latest_snapshot(spark, source_dir, warehouse=None):
+    return R.latest_snapshot(_star(spark, source_dir, warehouse))
 
 
-def max_load_date(spark, source_dir):
-    return R.max_load_date(_star(spark, source_dir))
+def max_load_date(spark, source_dir, warehouse=None):
+    return R.max_load_date(_star(spark, source_dir, warehouse))
 
 
-def facts_on_station_date(spark, source_dir):
-    return R.facts_on_station_date(_star(spark, source_dir))
+def facts_on_station_date(spark, source_dir, warehouse=None):
+    return R.facts_on_station_date(_star(spark, source_dir, warehouse))
 
 
-def valid_city_code(spark, source_dir):
-    return R.valid_city_code(_star(spark, source_dir))
+def valid_city_code(spark, source_dir, warehouse=None):
+    return R.valid_city_code(_star(spark, source_dir, warehouse))
 
 
-def city_name_in(spark, source_dir):
-    return R.city_name_in(_star(spark, source_dir))
+def city_name_in(spark, source_dir, warehouse=None):
+    return R.city_name_in(_star(spark, source_dir, warehouse))
 
 
-def status_filter(spark, source_dir, choice="NON"):
-    return R.status_filter(_star(spark, source_dir), choice)
+def status_filter(spark, source_dir, choice="NON", warehouse=None):
+    return R.status_filter(_star(spark, source_dir, warehouse), choice)
 
 
-def join_statement_station(spark, source_dir):
-    return R.join_statement_station(_star(spark, source_dir))
+def join_statement_station(spark, source_dir, warehouse=None):
+    return R.join_statement_station(_star(spark, source_dir, warehouse))
 
 
-def join_station_city(spark, source_dir):
-    return R.join_station_city(_star(spark, source_dir))
+def join_station_city(spark, source_dir, warehouse=None):
+    return R.join_station_city(_star(spark, source_dir, warehouse))
 
 
-def sum_docks_by_city(spark, source_dir):
-    return R.sum_docks_by_city(_star(spark, source_dir))
+def sum_docks_by_city(spark, source_dir, warehouse=None):
+    return R.sum_docks_by_city(_star(spark, source_dir, warehouse))
 
 
-def avg_bikes_by_station(spark, source_dir):
-    return R.avg_bikes_by_station(_star(spark, source_dir))
+def avg_bikes_by_station(spark, source_dir, warehouse=None):
+    return R.avg_bikes_by_station(_star(spark, source_dir, warehouse))
 
 
-def join_city_totals(spark, source_dir):
-    return R.join_city_totals(_star(spark, source_dir))
+def join_city_totals(spark, source_dir, warehouse=None):
+    return R.join_city_totals(_star(spark, source_dir, warehouse))
 
 
-def station_locations(spark, source_dir):
-    return R.station_locations(_star(spark, source_dir))
+def station_locations(spark, source_dir, warehouse=None):
+    return R.station_locations(_star(spark, source_dir, warehouse))
 
 
-def docks_by_city(spark, source_dir):
-    return R.docks_by_city(_star(spark, source_dir))
+def docks_by_city(spark, source_dir, warehouse=None):
+    return R.docks_by_city(_star(spark, source_dir, warehouse))
 
 
-def avg_bikes_per_station(spark, source_dir):
-    return R.avg_bikes_per_station(_star(spark, source_dir))
+def avg_bikes_per_station(spark, source_dir, warehouse=None):
+    return R.avg_bikes_per_station(_star(spark, source_dir, warehouse))
 
 
-def kpi_station_count(spark, source_dir):
-    return R.kpi_station_count(_star(spark, source_dir))
+def kpi_station_count(spark, source_dir, warehouse=None):
+    return R.kpi_station_count(_star(spark, source_dir, warehouse))
 
 
-def kpi_total_docks(spark, source_dir):
-    return R.kpi_total_docks(_star(spark, source_dir))
+def kpi_total_docks(spark, source_dir, warehouse=None):
+    return R.kpi_total_docks(_star(spark, source_dir, warehouse))
 
 
-def kpi_reporting_stations(spark, source_dir):
-    return R.kpi_reporting_stations(_star(spark, source_dir))
+def kpi_reporting_stations(spark, source_dir, warehouse=None):
+    return R.kpi_reporting_stations(_star(spark, source_dir, warehouse))
 
 
-def kpi_mean_bikes(spark, source_dir):
-    return R.kpi_mean_bikes(_star(spark, source_dir))
+def kpi_mean_bikes(spark, source_dir, warehouse=None):
+    return R.kpi_mean_bikes(_star(spark, source_dir, warehouse))
 
 
-def bikes_histogram(spark, source_dir):
+def bikes_histogram(spark, source_dir, warehouse=None):
     """Equal-width histogram of per-station mean bikes.  The means (one row per
     station) are stored first, so the bounds and the bins read that small table."""
-    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir)),
+    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir, warehouse)),
                         f"{work_dir(spark, 'bikes_histogram')}/means")
     return R.equal_width_histogram(means, "avg_dock_available")
 
 
-def cities_ranked(spark, source_dir):
-    return R.cities_ranked(_star(spark, source_dir))
+def cities_ranked(spark, source_dir, warehouse=None):
+    return R.cities_ranked(_star(spark, source_dir, warehouse))
 
 
-def top_stations(spark, source_dir):
-    return R.top_stations(_star(spark, source_dir))
+def top_stations(spark, source_dir, warehouse=None):
+    return R.top_stations(_star(spark, source_dir, warehouse))
 
 
 def paris_docks_now(spark, source_dir):
@@ -326,85 +329,85 @@ def paris_docks_now(spark, source_dir):
 
 # ---- analytics ------------------------------------------------------------------------
 
-def network_daily_summary(spark, source_dir):
-    return A.network_daily_summary(_star(spark, source_dir))
+def network_daily_summary(spark, source_dir, warehouse=None):
+    return A.network_daily_summary(_star(spark, source_dir, warehouse))
 
 
-def docks_by_city_history(spark, source_dir):
-    return A.docks_by_city_history(_star(spark, source_dir))
+def docks_by_city_history(spark, source_dir, warehouse=None):
+    return A.docks_by_city_history(_star(spark, source_dir, warehouse))
 
 
-def city_availability_daily(spark, source_dir):
-    return A.city_availability_daily(_star(spark, source_dir))
+def city_availability_daily(spark, source_dir, warehouse=None):
+    return A.city_availability_daily(_star(spark, source_dir, warehouse))
 
 
-def station_status_changes(spark, source_dir):
-    return A.station_status_changes(_star(spark, source_dir))
+def station_status_changes(spark, source_dir, warehouse=None):
+    return A.station_status_changes(_star(spark, source_dir, warehouse))
 
 
-def station_lifecycle(spark, source_dir):
-    return A.station_lifecycle(_star(spark, source_dir))
+def station_lifecycle(spark, source_dir, warehouse=None):
+    return A.station_lifecycle(_star(spark, source_dir, warehouse))
 
 
-def stale_readings(spark, source_dir, max_lag_days=1):
-    return A.stale_readings(_star(spark, source_dir), max_lag_days)
+def stale_readings(spark, source_dir, max_lag_days=1, warehouse=None):
+    return A.stale_readings(_star(spark, source_dir, warehouse), max_lag_days)
 
 
-def capacity_overflow_readings(spark, source_dir):
-    return A.capacity_overflow_readings(_star(spark, source_dir))
+def capacity_overflow_readings(spark, source_dir, warehouse=None):
+    return A.capacity_overflow_readings(_star(spark, source_dir, warehouse))
 
 
-def empty_full_station_days(spark, source_dir):
-    return A.empty_full_station_days(_star(spark, source_dir))
+def empty_full_station_days(spark, source_dir, warehouse=None):
+    return A.empty_full_station_days(_star(spark, source_dir, warehouse))
 
 
-def stations_per_capita(spark, source_dir):
-    return A.stations_per_capita(_star(spark, source_dir))
+def stations_per_capita(spark, source_dir, warehouse=None):
+    return A.stations_per_capita(_star(spark, source_dir, warehouse))
 
 
-def commune_population_changes(spark, source_dir):
-    return A.commune_population_changes(_star(spark, source_dir))
+def commune_population_changes(spark, source_dir, warehouse=None):
+    return A.commune_population_changes(_star(spark, source_dir, warehouse))
 
 
-def dim_station_history(spark, source_dir):
-    return A.dim_station_history(_star(spark, source_dir))
+def dim_station_history(spark, source_dir, warehouse=None):
+    return A.dim_station_history(_star(spark, source_dir, warehouse))
 
 
-def unknown_commune_stations(spark, source_dir):
-    return A.unknown_commune_stations(_star(spark, source_dir))
+def unknown_commune_stations(spark, source_dir, warehouse=None):
+    return A.unknown_commune_stations(_star(spark, source_dir, warehouse))
 
 
-def approx_distinct_stations_by_city_day(spark, source_dir):
-    return A.approx_distinct_stations_by_city_day(_star(spark, source_dir))
+def approx_distinct_stations_by_city_day(spark, source_dir, warehouse=None):
+    return A.approx_distinct_stations_by_city_day(_star(spark, source_dir, warehouse))
 
 
-def approx_bikes_quantiles_by_city(spark, source_dir):
-    return A.approx_bikes_quantiles_by_city(_star(spark, source_dir))
+def approx_bikes_quantiles_by_city(spark, source_dir, warehouse=None):
+    return A.approx_bikes_quantiles_by_city(_star(spark, source_dir, warehouse))
 
 
 def approx_frequent_communes(spark, source_dir):
     return A.approx_frequent_communes(_raw(spark, source_dir).paris_feed)
 
 
-def histogram_rounded_edges(spark, source_dir):
+def histogram_rounded_edges(spark, source_dir, warehouse=None):
     from dockflow.plans.histogram import rounded_histogram
-    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir)),
+    means = materialize(spark, R.avg_bikes_per_station(_star(spark, source_dir, warehouse)),
                         f"{work_dir(spark, 'histogram_rounded_edges')}/means")
     return rounded_histogram(means, "avg_dock_available")
 
 
 # ---- operations ------------------------------------------------------------------------
 
-def station_occupancy_deciles(spark, source_dir):
-    return O.station_occupancy_deciles(_star(spark, source_dir))
+def station_occupancy_deciles(spark, source_dir, warehouse=None):
+    return O.station_occupancy_deciles(_star(spark, source_dir, warehouse))
 
 
-def network_capacity_trend(spark, source_dir):
-    return O.network_capacity_trend(_star(spark, source_dir))
+def network_capacity_trend(spark, source_dir, warehouse=None):
+    return O.network_capacity_trend(_star(spark, source_dir, warehouse))
 
 
-def commune_coverage_gaps(spark, source_dir):
-    return O.commune_coverage_gaps(_star(spark, source_dir))
+def commune_coverage_gaps(spark, source_dir, warehouse=None):
+    return O.commune_coverage_gaps(_star(spark, source_dir, warehouse))
 
 
 def _run_readings(spark, source_dir, job):
@@ -435,21 +438,23 @@ def rebalancing_plan(spark, source_dir):
     return O.rebalancing_plan(_current_stations(spark, source_dir, "rebalancing_plan"))
 
 
-def bikes_forecast(spark, source_dir):
+def bikes_forecast(spark, source_dir, warehouse=None):
     """Forecast of the last seven days' bikes; the readings are stored once, as the
     fitting and the forecast read them several times."""
-    readings = materialize(spark, _star(spark, source_dir).statement_snapshot,
+    readings = materialize(spark, _star(spark, source_dir, warehouse).statement_snapshot,
                            f"{work_dir(spark, 'bikes_forecast')}/readings")
     return O.bikes_forecast(readings)
 
 
 def dashboard_refresh(spark, source_dir, warehouse=None):
     """Loads what is new into a lasting warehouse, publishes the dashboard's tables and
-    the aborted runs under its ``reports`` folder, and returns all figures."""
+    the aborted runs under its ``reports`` folder, and returns all figures.  Days count as
+    loaded once their reports are written, so the next call makes good a stopped one."""
     raw, wh = _raw(spark, source_dir), (warehouse or work_dir(spark, "dashboard")).rstrip("/")
-    loaded = L.load_new_fetches(spark, raw, wh)
+    new = L.unloaded_days(spark, raw, wh)
+    L.load_new_days(spark, raw, wh, new)
     star = Star.stored(spark, wh)
-    if loaded:
+    if new:
         tables = {"station_locations": R.station_locations, "cities_ranked": R.cities_ranked,
                   "avg_bikes_per_station": R.avg_bikes_per_station, "top_stations": R.top_stations,
                   "bikes_histogram": R.bikes_histogram}
@@ -457,6 +462,7 @@ def dashboard_refresh(spark, source_dir, warehouse=None):
             report(star).write.mode("overwrite").parquet(f"{wh}/reports/{name}")
         fetch_policy.aborted_runs(fetch_policy.classify_fetches(raw.feed_fetches)).write.mode(
             "overwrite").parquet(f"{wh}/reports/aborted_runs")
+        L.record_loaded(spark, wh, new)
     return R.dashboard_figures(star)
 
 

@@ -12,6 +12,9 @@ Assumes a single writer per table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +28,29 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def stage_path(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/_stage/{name}-{uuid.uuid4().hex}"
+_passing: ContextVar[list | None] = ContextVar("passing_stages", default=None)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def stage_path(warehouse: str, name: str) -> str:
+    """A new folder for rows on their way into a table."""
+    path = f"{warehouse.rstrip('/')}/_stage/{name}-{uuid.uuid4().hex}"
+    if (made := _passing.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the stages made inside the block once it has ended without an error."""
+    made: list = []
+    token = _passing.set(made)
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+        yield
+    finally:
+        _passing.reset(token)
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def create_table(spark: SparkSession, warehouse: str, name: str) -> None:
@@ -142,15 +158,6 @@ def upsert_unpartitioned(spark: SparkSession, warehouse: str, name: str, batch:
     spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(table_path(warehouse, name))
 
 
-def write_fresh(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> DataFrame:
-    """Writes a table that does not exist yet (no merge needed) and returns it as
-    stored."""
-    schema, _, part = schemas.TABLES[name]
-    w = for_partitioned_write(rows.select(*schemas.names(schema)), part).write.mode("errorifexists")
-    (w.partitionBy(part) if part else w).parquet(table_path(warehouse, name))
-    return read_table(spark, warehouse, name)
-
-
 def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFrame,
                     staged: bool = False) -> None:
     """Replaces the whole table with `rows`.  Rows that may read the table itself are

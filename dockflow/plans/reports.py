@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import columns as C
 from dockflow.networks import HEADLINE_CITIES
 from dockflow.plans.star import Star
+from dockflow.plans.station_sums import station_means
 
 BINS = 30
 
@@ -141,16 +142,14 @@ def kpi_total_docks(star: Star) -> DataFrame:
 
 
 def avg_bikes_by_station(star: Star) -> DataFrame:
-    return star.fact_statement.groupBy("station_id").agg(
-        F.avg("bicycle_available").alias("avg_bicycle_available"),
-        F.count("*").alias("facts"))
+    return station_means(star.fact_statement, star.station_sums).withColumnRenamed("mean", "avg_bicycle_available")
 
 
 def avg_bikes_per_station(star: Star) -> DataFrame:
     """All-time mean of bikes present per station.  The column keeps the dashboard's
     name avg_dock_available although it averages bikes, not docks."""
-    means = star.fact_statement.groupBy("station_id").agg(
-        F.avg("bicycle_available").alias("avg_dock_available"))
+    means = station_means(star.fact_statement, star.station_sums).select(
+        "station_id", F.col("mean").alias("avg_dock_available"))
     stations = star.dim_station.select(F.col("id").alias("station_id"), "name", "code", "address")
     return means.join(stations, "station_id").select(
         "station_id", "name", "code", "address", "avg_dock_available")

@@ -118,7 +118,3 @@ class Snapshots:
             statements=statement_snapshot_rows(b.statements),
             cities=city_snapshot_rows(b.cities),
         )
-
-    @classmethod
-    def build(cls, raw: RawFeeds) -> "Snapshots":
-        return cls.from_batches(Batches.build(raw))

@@ -18,8 +18,10 @@ from dockflow import schemas
 from dockflow.functions import columns as C
 from dockflow.operators import fetch_policy
 from dockflow.operators.dedupe import latest_per_key
+from dockflow.operators.upsert import read_table
 from dockflow.plans.snapshots import Batches, Snapshots, city_snapshot_rows, \
     statement_snapshot_rows, station_snapshot_rows
+from dockflow.plans.station_sums import stored_station_sums
 from dockflow.sources.tables import RawFeeds
 
 
@@ -123,7 +125,7 @@ class Star:
     """The six tables after every run date is loaded, as DataFrames.
 
     `rebuild` derives them from the raw feeds in one pass; `stored` reads the tables
-    a load wrote.  Reports take either.
+    a load wrote, with the monthly sums per station.  Reports take either.
     """
 
     station_snapshot: DataFrame
@@ -132,6 +134,7 @@ class Star:
     dim_station: DataFrame
     dim_city: DataFrame
     fact_statement: DataFrame
+    station_sums: DataFrame | None = None
 
     @classmethod
     def rebuild(cls, raw: RawFeeds, classified: DataFrame | None = None,
@@ -161,5 +164,5 @@ class Star:
 
     @classmethod
     def stored(cls, spark, warehouse: str) -> "Star":
-        from dockflow.operators.upsert import read_table
-        return cls(**{n: read_table(spark, warehouse, n) for n in schemas.TABLES})
+        return cls(**{n: read_table(spark, warehouse, n) for n in schemas.TABLES},
+                   station_sums=stored_station_sums(spark, warehouse))
