@@ -528,9 +528,10 @@ def scan_json_inferred(spark, source_dir):
 
 
 def scan_json_typed(spark, source_dir):
-    """Landed Nantes and Toulouse payloads read with a declared schema."""
+    """Landed Nantes and Toulouse payloads read with a declared schema; payloads that
+    cannot be read go to ``broken_payloads`` beside the archive."""
     archive, _, _ = _landed(spark, source_dir, "scan_json_typed")
-    df = J.scan_typed(spark, archive, ["nantes", "toulouse"], J.STANDS_DECLARED)
+    df = J.scan_typed(spark, archive, ["nantes", "toulouse"], J.STANDS_DECLARED, archive.removesuffix("archive") + "broken_payloads")
     return df.select("run_date", "feed", *[f.name for f in J.STANDS_DECLARED.fields])
 
 
