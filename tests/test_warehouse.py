@@ -5,6 +5,7 @@ import os
 import pytest
 
 from dockflow import jobs
+from dockflow.operators import checks
 from dockflow.operators.upsert import read_table
 from dockflow.plans import reports
 from dockflow.plans.station_sums import month_sums, stored_station_sums
@@ -48,3 +49,16 @@ def test_reports_read_the_warehouse(spark, early, tmp_path):
     assert rows(stored_station_sums(spark, warehouse)) == rows(month_sums(read_table(spark, warehouse, "fact_statement")))
     for report in (jobs.avg_bikes_by_station, jobs.top_stations, jobs.docks_by_city, jobs.kpi_mean_bikes):
         assert rows(report(spark, None, warehouse=warehouse)) == rows(report(spark, feeds))
+
+
+def test_facts_without_dimension_rows_are_counted_while_written(spark, tmp_path):
+    facts = spark.createDataFrame([("1-a", "75056", 3), ("1-a", "0", 4), ("1-b", "0", 5)], "station_id string, city_id string, n int")
+    stations, cities = (spark.createDataFrame([(i,)], "id string") for i in ("1-a", "75056"))
+    keys = checks.ForeignKeys(facts, stations, cities)
+    keys.watched.write.parquet(str(tmp_path / "all"))
+    assert rows(spark.read.parquet(str(tmp_path / "all"))) == rows(facts)
+    with pytest.raises(checks.ConstraintViolation, match="'station': 1, 'city': 2"):
+        keys.require()
+    fine = checks.ForeignKeys(facts.where("n = 3"), stations, cities)
+    fine.watched.write.parquet(str(tmp_path / "fine"))
+    fine.require()
