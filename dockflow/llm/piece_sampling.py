@@ -335,10 +335,3 @@ def decode_pieces(df: DataFrame, model: bytes, *, pieces: str = "pieces", into:
             yield column.map(lambda ways: None if ways is None else [known.decode(w.tolist()) for w in ways])
 
     return df.withColumn(into, decode(F.col(pieces)))
-
-
-def compare_decoded(df: DataFrame, model: bytes, *, text: str = "text", into: str = "reads_back") -> DataFrame:
-    """``df`` with, per segmentation in ``pieces``, whether it decodes to ``text`` (null counts as empty)."""
-    return (decode_pieces(df, model, into="__decoded")
-            .withColumn(into, F.transform("__decoded", lambda d: d == F.coalesce(F.col(text), F.lit(""))))
-            .drop("__decoded"))
