@@ -6,6 +6,9 @@ added, and the merged rows are staged to their own folder before the table is
 rewritten from the stage.  Overwriting a path while the same job reads it would
 destroy it, hence the stage.  Partitioned tables rewrite only the touched
 partitions (dynamic partition overwrite); other days are never read or written.
+A dimension has two copies: a merge reads the current one, writes the other, and then the
+ledger names that one as current.  Readers see the old rows until then, also after a write
+that broke off; a copy stays as it is until the second merge after it.
 Assumes a single writer per table.
 """
 
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dockflow import schemas
+from dockflow.operators import ledger
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -69,8 +73,9 @@ def create_tables(spark: SparkSession, warehouse: str) -> None:
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    schema, _, _ = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(warehouse, name)).select(*schemas.names(schema))
+    schema, _, part = schemas.TABLES[name]
+    folder = name if part else ledger.current_copy(spark, warehouse, name)
+    return spark.read.schema(schema).parquet(table_path(warehouse, folder)).select(*schemas.names(schema))
 
 
 def _partition_values(batch: DataFrame, part: str) -> list:
@@ -110,6 +115,17 @@ def _has_rows(spark: SparkSession, warehouse: str, name: str, part: str, days: l
     return read_table(spark, warehouse, name).where(F.col(part).isin(days)).limit(1).count() > 0
 
 
+def _record_days(spark: SparkSession, warehouse: str, name: str, touched: list, filled: list | None = None) -> None:
+    """Enters into the ledger which of the touched days now hold rows (looked up if not given)."""
+    part = schemas.TABLES[name][2]
+    known = ledger.load_days(spark, warehouse, name)
+    if known is None:  # the table's first write, or one of a warehouse that had no ledger yet
+        known, touched, filled = _partition_values(read_table(spark, warehouse, name), part), [], []
+    elif filled is None:
+        filled = _partition_values(read_table(spark, warehouse, name).where(F.col(part).isin(touched)), part)
+    ledger.record_days(spark, warehouse, name, [d for d in known if d not in touched] + filled)
+
+
 def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: DataFrame,
                        replace_partitions: bool = False, days: list | None = None) -> list:
     """Merges `batch` into a date-partitioned table on its key.  Stages are written
@@ -127,9 +143,11 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
     batch = batch.select(*cols)
     if days is not None and (replace_partitions or not _has_rows(spark, warehouse, name, part, days)):
         _write_partitions(for_partitioned_write(batch, part), table_path(warehouse, name), part)
+        filled = None
         if replace_partitions:
-            filled = set(_partition_values(batch, part))
+            filled = _partition_values(batch, part)
             empty_partitions(spark, table_path(warehouse, name), schema, part, [d for d in days if d not in filled])
+        _record_days(spark, warehouse, name, days, filled)
         return list(days)
     stage = stage_path(warehouse, name)
     batch.write.mode("overwrite").parquet(stage)
@@ -144,6 +162,7 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
         merged.write.mode("overwrite").parquet(stage2)
         staged = spark.read.schema(schema).parquet(stage2).select(*cols)
     _write_partitions(for_partitioned_write(staged, part), table_path(warehouse, name), part)
+    _record_days(spark, warehouse, name, touched, touched)
     return touched
 
 
@@ -153,14 +172,14 @@ def upsert_unpartitioned(spark: SparkSession, warehouse: str, name: str, batch:
     cols = schemas.names(schema)
     old = read_table(spark, warehouse, name)
     merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cols))
-    stage = stage_path(warehouse, name)
-    merged.write.mode("overwrite").parquet(stage)
-    spark.read.schema(schema).parquet(stage).write.mode("overwrite").parquet(table_path(warehouse, name))
+    other = f"{name}_other" if ledger.current_copy(spark, warehouse, name) == name else name
+    merged.write.mode("overwrite").parquet(table_path(warehouse, other))
+    ledger.record_copy(spark, warehouse, name, other)
 
 
 def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFrame,
                     staged: bool = False) -> None:
-    """Replaces the whole table with `rows`.  Rows that may read the table itself are
+    """Replaces a whole partitioned table with `rows`.  Rows that may read the table itself are
     staged first; pass staged=True when they already come from a stage."""
     schema, _, part = schemas.TABLES[name]
     cols = schemas.names(schema)
@@ -169,5 +188,5 @@ def overwrite_table(spark: SparkSession, warehouse: str, name: str, rows: DataFr
         stage = stage_path(warehouse, name)
         rows.write.mode("overwrite").parquet(stage)
         rows = spark.read.schema(schema).parquet(stage).select(*cols)
-    w = for_partitioned_write(rows, part).write.mode("overwrite")
-    (w.partitionBy(part) if part else w).parquet(table_path(warehouse, name))
+    for_partitioned_write(rows, part).write.mode("overwrite").partitionBy(part).parquet(table_path(warehouse, name))
+    ledger.record_days(spark, warehouse, name, _partition_values(rows, part))

@@ -165,8 +165,8 @@ def dim_station_history(star: Star) -> DataFrame:
 
 
 def unknown_commune_stations(star: Star) -> DataFrame:
-    stations = latest(star.station_snapshot).where(C.valid_city_code(F.col("city_code")))
-    cities = latest(star.city_snapshot).select(F.col("id").alias("city_code"))
+    stations = latest(star, "station_snapshot").where(C.valid_city_code(F.col("city_code")))
+    cities = latest(star, "city_snapshot").select(F.col("id").alias("city_code"))
     return stations.join(cities, "city_code", "left_anti").select("id", "city_code", "city_name")
 
 

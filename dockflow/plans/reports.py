@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import columns as C
@@ -21,32 +21,29 @@ from dockflow.plans.station_sums import station_means
 BINS = 30
 
 
-def max_date(df: DataFrame):
-    """Greatest created_date of a table as a scalar subquery column (null if empty)."""
-    return df.agg(F.max("created_date")).scalar()
+def max_date(star: Star, table: str) -> Column:
+    """Greatest created_date of a table, null if it is empty: a constant that prunes partitions
+    while planning where the load days are known, else a scalar subquery."""
+    days = (star.load_days or {}).get(table)
+    if days is None:
+        return getattr(star, table).agg(F.max("created_date")).scalar()
+    return F.lit(days[-1] if days else None).cast("date")
 
 
-def latest(df: DataFrame) -> DataFrame:
+def latest(star: Star, table: str) -> DataFrame:
     """Rows of a snapshot on its own greatest created_date."""
-    return df.where(F.col("created_date") == max_date(df))
+    return getattr(star, table).where(F.col("created_date") == max_date(star, table))
 
 
 def latest_snapshot(star: Star) -> DataFrame:
-    return latest(star.station_snapshot).select(
+    return latest(star, "station_snapshot").select(
         "id", "code", "name", "city_code", "status", "capacity", "created_date")
 
 
 def max_load_date(star: Star) -> DataFrame:
-    parts = [
-        star.station_snapshot.agg(F.lit("station_snapshot").alias("table_name"),
-                                  F.max("created_date").alias("max_created_date")),
-        star.statement_snapshot.agg(F.lit("statement_snapshot").alias("table_name"),
-                                    F.max("created_date").alias("max_created_date")),
-        star.city_snapshot.agg(F.lit("city_snapshot").alias("table_name"),
-                               F.max("created_date").alias("max_created_date")),
-        star.fact_statement.agg(F.lit("fact_statement").alias("table_name"),
-                                F.max("created_date").alias("max_created_date")),
-    ]
+    one = star.fact_statement.sparkSession.range(1)
+    parts = [one.select(F.lit(table).alias("table_name"), max_date(star, table).alias("max_created_date"))
+             for table in ("station_snapshot", "statement_snapshot", "city_snapshot", "fact_statement")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -56,7 +53,7 @@ def max_load_date(star: Star) -> DataFrame:
 def facts_on_station_date(star: Star) -> DataFrame:
     """Facts dated on the station snapshot's greatest load date (which may be earlier
     than the fact table's own)."""
-    return star.fact_statement.where(F.col("created_date") == max_date(star.station_snapshot)).select(
+    return star.fact_statement.where(F.col("created_date") == max_date(star, "station_snapshot")).select(
         "station_id", "city_id", "bicycle_docks_available", "bicycle_available", "created_date")
 
 
@@ -90,15 +87,15 @@ def status_filter(star: Star, choice: str = "NON") -> DataFrame:
 
 
 def join_statement_station(star: Star) -> DataFrame:
-    st = latest(star.statement_snapshot)
-    stations = latest(star.station_snapshot).select(F.col("id").alias("station_id"), "city_code")
+    st = latest(star, "statement_snapshot")
+    stations = latest(star, "station_snapshot").select(F.col("id").alias("station_id"), "city_code")
     return st.join(stations, "station_id").select(
         "station_id", "city_code", "bicycle_docks_available", "bicycle_available")
 
 
 def join_station_city(star: Star) -> DataFrame:
-    stations = latest(star.station_snapshot).where(C.valid_city_code(F.col("city_code")))
-    cities = latest(star.city_snapshot).select(
+    stations = latest(star, "station_snapshot").where(C.valid_city_code(F.col("city_code")))
+    cities = latest(star, "city_snapshot").select(
         F.col("id").alias("city_code"), F.col("name").alias("city_name"), "nb_inhabitants")
     return stations.select("id", "city_code").join(cities, "city_code").select(
         "id", "city_code", "city_name", "nb_inhabitants")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockflow import schemas
 from dockflow.functions import columns as C
-from dockflow.operators import fetch_policy
+from dockflow.operators import fetch_policy, ledger
 from dockflow.operators.dedupe import latest_per_key
 from dockflow.operators.upsert import read_table
 from dockflow.plans.snapshots import Batches, Snapshots, city_snapshot_rows, \
@@ -125,7 +125,8 @@ class Star:
     """The six tables after every run date is loaded, as DataFrames.
 
     `rebuild` derives them from the raw feeds in one pass; `stored` reads the tables
-    a load wrote, with the monthly sums per station.  Reports take either.
+    a load wrote, with the monthly sums per station and the load days of each table.
+    Reports take either.
     """
 
     station_snapshot: DataFrame
@@ -135,6 +136,7 @@ class Star:
     dim_city: DataFrame
     fact_statement: DataFrame
     station_sums: DataFrame | None = None
+    load_days: dict | None = None
 
     @classmethod
     def rebuild(cls, raw: RawFeeds, classified: DataFrame | None = None,
@@ -165,4 +167,5 @@ class Star:
     @classmethod
     def stored(cls, spark, warehouse: str) -> "Star":
         return cls(**{n: read_table(spark, warehouse, n) for n in schemas.TABLES},
-                   station_sums=stored_station_sums(spark, warehouse))
+                   station_sums=stored_station_sums(spark, warehouse),
+                   load_days={n: ledger.load_days(spark, warehouse, n) for n in schemas.TABLES})

@@ -5,6 +5,7 @@ import pytest
 from dockflow import schemas
 from dockflow.operators import normalize
 from dockflow.operators.fetch_policy import classify_fetches, usable_fetches
+from dockflow.operators.ledger import current_copy
 from dockflow.operators.upsert import read_table, table_path
 from dockflow.plans.loads import daily_load
 from dockflow.sources.tables import RawFeeds
@@ -31,9 +32,10 @@ def test_dimensions_after_reloads(spark, tmp_path):
     daily_load(spark, raw, warehouse, scenario.D1)
     assert names(spark, warehouse) == after
 
-    # What an interrupted overwrite leaves: no rows, though 1-107 is retired by now.
+    # A dimension that lost its rows, though 1-107 is retired by now.
     spark.createDataFrame([], schemas.DIM_STATION).write.mode("overwrite").parquet(
-        table_path(warehouse, "dim_station"))
+        table_path(warehouse, current_copy(spark, warehouse, "dim_station")))
+    assert not names(spark, warehouse)
     daily_load(spark, raw, warehouse, scenario.D2)
     assert names(spark, warehouse) == after
 
