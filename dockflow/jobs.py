@@ -438,6 +438,17 @@ def rebalancing_plan(spark, source_dir):
     return O.rebalancing_plan(_current_stations(spark, source_dir, "rebalancing_plan"))
 
 
+def standstill_alerts(spark, source_dir, max_chance=0.001):
+    return O.standstill_alerts(_run_readings(spark, source_dir, "standstill_alerts"), max_chance)
+
+
+def commune_code_repair(spark, source_dir, warehouse=None):
+    """Communes for stations whose code is missing or unknown; the stations are stored once."""
+    stations = materialize(spark, O.station_communes(_star(spark, source_dir, warehouse)),
+                           f"{work_dir(spark, 'commune_code_repair')}/stations")
+    return O.commune_code_repair(stations)
+
+
 def bikes_forecast(spark, source_dir, warehouse=None):
     """Forecast of the last seven days' bikes; the readings are stored once, as the
     fitting and the forecast read them several times."""
@@ -466,6 +477,17 @@ def dashboard_refresh(spark, source_dir, warehouse=None):
     return R.dashboard_figures(star)
 
 
+def late_run_merge(spark, source_dir, warehouse):
+    """Folds runs that a warehouse has not seen into it, those of days before its last one too,
+    and returns every fact that this changes.  Merging them again changes nothing.  The next
+    `dashboard_refresh` still publishes their reports."""
+    raw, changes = _raw(spark, source_dir), f"{work_dir(spark, 'late_run_merge')}/changes"
+    new = L.unloaded_days(spark, raw, warehouse)
+    spark.createDataFrame([], L.CHANGES).write.parquet(changes)
+    L.load_new_days(spark, raw, warehouse, new, changes=changes)
+    return spark.read.schema(L.CHANGES).parquet(changes)
+
+
 # ---- feed quality -----------------------------------------------------------------
 
 def duplicate_record_report(spark, source_dir):

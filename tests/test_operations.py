@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from dockflow import jobs
+from dockflow import jobs, schemas
 from dockflow.plans import operations as O
+from dockflow.plans.star import Star
 
 from . import scenario
 
@@ -113,3 +114,45 @@ def test_dashboard_refresh_in_two_calls(spark, feeds, tmp_path):
     assert later == {tuple(r) for r in jobs.dashboard_refresh(spark, feeds).collect()}
     assert later == {tuple(r) for r in jobs.dashboard_refresh(spark, feeds, warehouse).collect()}
     assert {i for p, i, _ in later if p == "stations"} == {"All", "OUI", "NON"}
+
+
+def test_standstills_are_judged_by_their_network(spark):
+    def station(name, *bikes):
+        return [(name, dt.datetime(2024, 3, 1) + dt.timedelta(hours=h), dt.date(2024, 3, 1), b, 1) for h, b in enumerate(bikes)]
+
+    def at(hour):
+        return dt.datetime(2024, 3, 1) + dt.timedelta(hours=hour)
+
+    rows = (station("1-a", 4, 7, 7, None, 7, 7, 2) + station("1-b", *range(1, 10)) + station("1-c", 0, 0, 0, 0, 5, 5)
+            + station("2-a", 3, 3, 3, 3))
+    # Network 1: 5 + 8 + 1 comparisons begin above 0, and 3 + 0 + 1 of them are still.  In network 2 all are.
+    assert 0.02 < (4 / 14) ** 3 < 0.03 < 4 / 14
+    alerts = {tuple(r) for r in O.standstill_alerts(spark.createDataFrame(rows, READINGS), 0.03).collect()}
+    assert alerts == {("1-a", at(1), at(5), 7, 3, False)}
+    alerts = {tuple(r) for r in O.standstill_alerts(spark.createDataFrame(rows, READINGS), 0.3).collect()}
+    assert alerts == {("1-a", at(1), at(5), 7, 3, False), ("1-c", at(4), at(5), 5, 1, True)}
+
+
+def test_commune_code_repair(spark):
+    day, before = dt.date(2024, 3, 2), dt.date(2024, 3, 1)
+    communes = [("10", "Orléans"), ("20", "Saint-Denis"), ("21", "SAINT-DENIS "), ("30", "Orleans"), ("40", None)]
+
+    def station(name, city, code, lon, created=day):
+        return (name, None, None, city, code, None, lon, 48.0, "OUI", created, 10)
+
+    stations = [
+        station("1-a", "x", "20", 2.0), station("1-b", "x", "21", 3.0), station("1-c", "x", "40", 5.0),
+        station("2-a", "x", "20", 3.0),
+        station("1-accent", " ORLE\u0301ANS", None, 5.0),        # decomposed, upper case: the only commune of that name
+        station("1-shared", "saint-denis", "0", 2.875),          # nearest station in a commune of that name
+        station("1-unknown", "Nowhere", "99999", 4.875),         # any commune
+        station("1-unnamed", None, None, 2.125, before),         # its last row is older
+        station("2-shared", "Saint-Denis", None, 2.0),           # stations of its own network alone
+        station("3-alone", None, "0", 2.0),
+        (*station("1-nowhere", None, "0", 2.0)[:6], None, 48.0, "OUI", day, 10)]
+    star = Star(station_snapshot=spark.createDataFrame(stations, schemas.STATION_SNAPSHOT), statement_snapshot=None,
+                city_snapshot=spark.createDataFrame([(i, n, 1, day) for i, n in communes], schemas.CITY_SNAPSHOT),
+                dim_station=None, dim_city=None, fact_statement=None)
+    assert {tuple(r) for r in O.commune_code_repair(O.station_communes(star)).collect()} == {
+        ("1-accent", None, "10"), ("1-shared", "0", "21"), ("1-unknown", "99999", "40"), ("1-unnamed", None, "20"),
+        ("2-shared", None, "20"), ("3-alone", "0", None), ("1-nowhere", "0", None)}
