@@ -3,7 +3,7 @@
 The ledger lists the load days on which each partitioned table has rows, and names the
 current copy of each dimension.  The greatest load day is thus known without listing
 partitions or opening data files, and a reader finds a whole dimension while the next copy
-is being written.  It is written after the rows it speaks of: after a stop in between, it
+is being written.  It also keeps the number of buckets that a warehouse was created with.  It is written after the rows it speaks of: after a stop in between, it
 states what held before, until the load is repeated.  Its size is bounded by the number of
 days in the history.  Assumes a single writer per warehouse.
 """
@@ -69,3 +69,14 @@ def record_copy(spark: SparkSession, warehouse: str, table: str, copy: str) -> N
     held = _read(spark, warehouse)
     held["copies"][table] = copy
     _replace(spark, warehouse, held)
+
+
+def buckets(spark: SparkSession, warehouse: str) -> int | None:
+    """Into how many buckets per day the station tables are written; None if they have none."""
+    return _read(spark, warehouse).get("buckets")
+
+
+def record_buckets(spark: SparkSession, warehouse: str, count: int) -> None:
+    held = _read(spark, warehouse)
+    held["buckets"] = count
+    _replace(spark, warehouse, held)

@@ -9,11 +9,14 @@ partitions (dynamic partition overwrite); other days are never read or written.
 A dimension has two copies: a merge reads the current one, writes the other, and then the
 ledger names that one as current.  Readers see the old rows until then, also after a write
 that broke off; a copy stays as it is until the second merge after it.
+A warehouse may be created with buckets: then each day of the station and statement snapshots
+is split by station id, and joins on it read both without a shuffle.
 Assumes a single writer per table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from dockflow import schemas
 from dockflow.operators import ledger
+from dockflow.session import setting
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -67,13 +71,48 @@ def create_table(spark: SparkSession, warehouse: str, name: str) -> None:
     w.parquet(table_path(warehouse, name))
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> None:
+def create_tables(spark: SparkSession, warehouse: str, buckets: int | None = None) -> None:
+    """Creates the tables that are absent.  With `buckets` each day of a station's snapshots is
+    written in that many, so choose it by the size of a day; stored rows keep their layout, so
+    it can be given only before the first load."""
+    if buckets and buckets != ledger.buckets(spark, warehouse):
+        if any(read_table(spark, warehouse, n).take(1) for n in schemas.BUCKETED if _exists(spark, warehouse, n)):
+            raise ValueError(f"{warehouse} already holds rows in another layout")
+        ledger.record_buckets(spark, warehouse, buckets)
     for name in schemas.TABLES:
         create_table(spark, warehouse, name)
 
 
+def _exists(spark: SparkSession, warehouse: str, name: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(warehouse, name))
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _bucketed_table(spark: SparkSession, warehouse: str, name: str) -> str | None:
+    """The catalog table over a bucketed folder, or None for a plain one.  Spark knows buckets
+    only of tables in its catalog, so the session gets one, named for the warehouse's path; its
+    days are those of the folder, whoever wrote them."""
+    count = ledger.buckets(spark, warehouse) if name in schemas.BUCKETED else None
+    if count is None:
+        return None
+    schema, _, part = schemas.TABLES[name]
+    path = table_path(warehouse, name)
+    table = f"{name}_{hashlib.sha256(f'{path} {count}'.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                      f"PARTITIONED BY ({part}) CLUSTERED BY ({schemas.BUCKETED[name]}) INTO {count} BUCKETS "
+                      f"LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return table
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     schema, _, part = schemas.TABLES[name]
+    if bucketed := _bucketed_table(spark, warehouse, name):
+        return spark.table(bucketed).select(*schemas.names(schema))
     folder = name if part else ledger.current_copy(spark, warehouse, name)
     return spark.read.schema(schema).parquet(table_path(warehouse, folder)).select(*schemas.names(schema))
 
@@ -84,9 +123,16 @@ def _partition_values(batch: DataFrame, part: str) -> list:
     return [r[0] for r in batch.select(part).distinct().collect()]
 
 
-def _write_partitions(df: DataFrame, path: str, part: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(part).parquet(path))
+def _write_partitions(spark: SparkSession, warehouse: str, name: str, rows: DataFrame) -> None:
+    """Replaces the days that `rows` holds; others stay."""
+    schema, _, part = schemas.TABLES[name]
+    rows = for_partitioned_write(rows, part)
+    if bucketed := _bucketed_table(spark, warehouse, name):
+        rest = [c for c in schemas.names(schema) if c != part]
+        rows.select(*rest, part).write.insertInto(bucketed, overwrite=True)
+    else:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(table_path(warehouse, name)))
 
 
 def empty_partitions(spark: SparkSession, path: str, schema, part: str, days: list) -> None:
@@ -142,7 +188,7 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
     cols = schemas.names(schema)
     batch = batch.select(*cols)
     if days is not None and (replace_partitions or not _has_rows(spark, warehouse, name, part, days)):
-        _write_partitions(for_partitioned_write(batch, part), table_path(warehouse, name), part)
+        _write_partitions(spark, warehouse, name, batch)
         filled = None
         if replace_partitions:
             filled = _partition_values(batch, part)
@@ -161,7 +207,7 @@ def upsert_partitioned(spark: SparkSession, warehouse: str, name: str, batch: Da
         stage2 = stage_path(warehouse, name)
         merged.write.mode("overwrite").parquet(stage2)
         staged = spark.read.schema(schema).parquet(stage2).select(*cols)
-    _write_partitions(for_partitioned_write(staged, part), table_path(warehouse, name), part)
+    _write_partitions(spark, warehouse, name, staged)
     _record_days(spark, warehouse, name, touched, touched)
     return touched
 

@@ -156,3 +156,6 @@ TABLES = {
     "dim_city": (DIM_CITY, ["id"], None),
     "fact_statement": (FACT_STATEMENT, ["station_id", "city_id", "created_date"], "created_date"),
 }
+
+# The station id in the snapshots whose days can be written in buckets of it.
+BUCKETED = {"station_snapshot": "id", "statement_snapshot": "station_id"}
