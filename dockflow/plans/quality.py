@@ -82,16 +82,20 @@ def gbfs_unpaired_stations(raw: RawFeeds) -> DataFrame:
         F.count_distinct("feed").alias("feeds"),
     ).where(F.col("ok") & (F.col("feeds") == 2)).select("run_started_at")
     fetches = gbfs.join(runs, "run_started_at").select("fetch_id", "feed", "run_started_at")
-    status = raw.gbfs_status.join(fetches.where(F.col("feed") == N.GBFS_STATUS_FEED), "fetch_id").select(
-        "run_started_at", "station_id").distinct()
-    info = raw.gbfs_information.join(
-        fetches.where(F.col("feed") == N.GBFS_INFORMATION_FEED), "fetch_id").select(
-        "run_started_at", "station_id").distinct()
-    return (
-        status.join(info, ["run_started_at", "station_id"], "left_anti").withColumn("side", F.lit("status_only"))
-        .unionByName(info.join(status, ["run_started_at", "station_id"], "left_anti")
-                     .withColumn("side", F.lit("information_only")))
-    )
+
+    def listed(records, feed):
+        # Both sides grow with the feeds, and packed files look small enough to broadcast: the
+        # hint keeps either from being gathered whole on the driver.
+        of_feed = fetches.where(F.col("feed") == feed).hint("merge")
+        return records.select("fetch_id", "station_id").join(of_feed, "fetch_id").select(
+            "run_started_at", "station_id", (F.col("feed") == N.GBFS_STATUS_FEED).alias("by_status"))
+
+    both = listed(raw.gbfs_status, N.GBFS_STATUS_FEED).unionByName(
+        listed(raw.gbfs_information, N.GBFS_INFORMATION_FEED))
+    return both.groupBy("run_started_at", "station_id").agg(
+        F.bool_or("by_status").alias("status"), F.bool_and("by_status").alias("status_alone"),
+    ).where(F.col("status") == F.col("status_alone")).select(
+        "run_started_at", "station_id", F.when(F.col("status"), "status_only").otherwise("information_only").alias("side"))
 
 
 def check_keys(raw: RawFeeds, classified: DataFrame | None = None) -> DataFrame:

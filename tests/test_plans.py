@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import fetch_policy, normalize
 from dockflow.plans import reports as R
+from dockflow.plans import quality as Q
 from dockflow.plans.current import paris_docks_now
 from dockflow.plans.snapshots import Batches, Snapshots, statement_snapshot_rows
 from dockflow.plans.star import Star, days_for
@@ -88,3 +89,10 @@ def test_day_map_needs_no_key_resolution(spark, scale):
     plain, resolved = (days_for(batches.classified, b).orderBy("load_date").collect()
                        for b in (batches, Snapshots.from_batches(batches)))
     assert plain and plain == resolved
+
+
+def test_unpaired_stations_broadcast_no_station_list(spark):
+    raw = RawFeeds.read(spark, data_dir("sf0.001"))
+    plan = _plan(Q.gbfs_unpaired_stations(raw))
+    inputs = [block for block in plan.split("\n\n") if ") BroadcastExchange" in block]
+    assert not [block for block in inputs if "station_id" in block]
