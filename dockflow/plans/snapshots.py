@@ -27,9 +27,14 @@ def _require_keys(df: DataFrame, keys: list[str], table: str) -> DataFrame:
     )
 
 
-def station_snapshot_rows(stations: DataFrame) -> DataFrame:
-    """stations_all rows -> one station row per (id, created_date)."""
+def station_snapshot_rows(stations: DataFrame, through: str | None = None) -> DataFrame:
+    """stations_all rows -> one station row per (id, created_date).
+
+    With `through`, only the columns up to that one: later columns break no tie between
+    different values of earlier ones, so these are the same without them."""
     cols = schemas.STATION_COLUMNS
+    if through:
+        cols = [c for c in cols if c == "created_date" or cols.index(c) <= cols.index(through)]
     keyed = _require_keys(stations, ["id"], "station_snapshot")
     best = greatest_per_key(
         keyed, ["id", "created_date"], ["run_started_at"] + [c for c in cols if c not in ("id", "created_date")],
@@ -38,6 +43,14 @@ def station_snapshot_rows(stations: DataFrame) -> DataFrame:
     return best.select(*cols)
 
 
+def last_station_rows(stations: DataFrame) -> DataFrame:
+    """stations_all rows -> each station's snapshot row of its last load date.  It needs no
+    snapshot: one row per station and task is shuffled instead of one per station and day."""
+    cols = [c for c in schemas.STATION_COLUMNS if c != "id"]
+    return greatest_per_key(_require_keys(stations, ["id"], "station_snapshot"), ["id"],
+                            ["created_date", "run_started_at"], columns=cols)
+
+
 def statement_snapshot_rows(statements: DataFrame) -> DataFrame:
     """statements_all rows -> one reading per (station_id, created_date): latest run,
     then greatest last_statement_date, then the readings."""

@@ -9,7 +9,7 @@ replaying days one by one; the result equals the day-by-day load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from dockflow.operators import fetch_policy, ledger
 from dockflow.operators.dedupe import latest_per_key
 from dockflow.operators.upsert import read_table
 from dockflow.plans.snapshots import Batches, Snapshots, city_snapshot_rows, \
-    statement_snapshot_rows, station_snapshot_rows
+    last_station_rows, statement_snapshot_rows, station_snapshot_rows
 from dockflow.plans.station_sums import stored_station_sums
 from dockflow.sources.tables import RawFeeds
 
@@ -155,13 +155,17 @@ class Star:
                 cities=materialize(spark, snaps.cities, f"{stage_dir}/city_snapshot"),
             )
         days = days_for(batches.classified, snaps if stage_dir is not None else batches)
+        dim_station, joined = dim_station_rows(snaps.stations), snaps
+        if stage_dir is None:  # straight from the batches both shuffle less than the whole snapshot
+            dim_station = last_station_rows(batches.stations).select(*schemas.names(schemas.DIM_STATION))
+            joined = replace(snaps, stations=station_snapshot_rows(batches.stations, through="city_code"))
         return cls(
             station_snapshot=snaps.stations,
             statement_snapshot=snaps.statements,
             city_snapshot=snaps.cities,
-            dim_station=dim_station_rows(snaps.stations),
+            dim_station=dim_station,
             dim_city=dim_city_rows(snaps.cities),
-            fact_statement=fact_rows(snaps, days),
+            fact_statement=fact_rows(joined, days),
         )
 
     @classmethod

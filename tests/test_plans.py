@@ -96,3 +96,12 @@ def test_unpaired_stations_broadcast_no_station_list(spark):
     plan = _plan(Q.gbfs_unpaired_stations(raw))
     inputs = [block for block in plan.split("\n\n") if ") BroadcastExchange" in block]
     assert not [block for block in inputs if "station_id" in block]
+
+
+def test_facts_shuffle_no_station_details(spark, tmp_path):
+    raw = RawFeeds.read(spark, data_dir("sf0.001"))
+    direct, staged = Star.rebuild(raw), Star.rebuild(raw, stage_dir=str(tmp_path))
+    scans = [line for line in _plan(direct.fact_statement).splitlines() if "ReadSchema" in line]
+    assert scans and not [line for line in scans if "capacity" in line or "address" in line]
+    for name in ("dim_station", "fact_statement"):
+        assert sorted(map(repr, getattr(direct, name).collect())) == sorted(map(repr, getattr(staged, name).collect()))
