@@ -1,7 +1,9 @@
 """Approximate aggregates against exact brute force, histogram counts, and the JSON
 landing read back with each scan."""
 
+import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +112,19 @@ def test_scan_run_date_reads_one_day(spark):
     assert df.columns == ["stationcode", "name", "code_insee_commune", "numdocksavailable",
                           "numbikesavailable", "duedate"]
     assert df.count() > 0
+
+
+def test_pages_hold_their_payload_alone(spark, tmp_path):
+    """Made-up payloads: landed, landed again, and over a page that Spark's own writer left."""
+    archive, day = str(tmp_path / "archive"), dt.date(2024, 3, 1)
+
+    def write(text):
+        rows = [(day, "nantes", page, text) for page in range(3)]
+        landing.write_payloads(spark, spark.createDataFrame(rows, "run_date date, feed string, page int, payload string"), archive)
+        return [(r.page, r.value) for r in spark.read.text(archive).orderBy("page").collect()]
+
+    for text in ("[]", '["é"]'):
+        assert write(text) == [(page, text) for page in range(3)]
+        assert [len(files) for folder, _, files in os.walk(archive) if "page=" in folder] == [1, 1, 1]
+    spark.createDataFrame([("[1]",)], "value string").write.mode("overwrite").text(f"{archive}/run_date={day}/feed=nantes/page=1")
+    assert write("[2]") == [(page, "[2]") for page in range(3)]
