@@ -45,6 +45,16 @@ def test_nearest_alternative_equals_brute_force(spark):
     assert {tuple(r) for r in O.nearest_alternative_station(spark.createDataFrame(rows, CURRENT)).collect()} == expected
 
 
+def test_stations_of_a_dense_city_meet_few_others(spark):
+    # 2,500 stations within 250 m, and as many again at one place.
+    rows = [(f"1-{n}", "1", "bike", n % 2, 48 + n // 50 / 22000, 2 + n % 50 / 15000) for n in range(2500)]
+    rows += [(f"1-{n}", "1", "bike", 1, 48.001, 2.001) for n in range(2500, 5000)]
+    stations = spark.createDataFrame(rows, "id string, network string, need string, available int, latitude double, longitude double")
+    points = O._points(stations, "need", "available")
+    short = points.where("available = 0").drop("available")
+    assert O._candidates(short, points.where("available > 0"), "available").count() < 200 * short.count()
+
+
 def test_rebalancing_fills_every_station_to_its_target(spark):
     rows = [("1-a", "OUI", 10, "B", 0.0, 0.0, "1", 9, 0), ("1-b", "OUI", 10, "A", 0.0, 0.0, "1", 0, 0),
             ("1-c", "OUI", 10, None, 0.0, 0.0, "1", 8, 0), ("1-d", "OUI", 20, "A", 0.0, 0.0, "1", 1, 0),
