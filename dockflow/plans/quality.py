@@ -3,8 +3,9 @@ repeated records, unpaired GBFS stations and key violations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow import networks as N
 from dockflow.operators import fetch_policy
@@ -48,15 +49,26 @@ def late_fetch_report(feed_fetches: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """A 64-bit hash of a whole record.  Hashes pass over nulls, so it also covers where they stand."""
+    leaves = [f"{f.name}.{n}" for f in df.schema.fields if isinstance(f.dataType, T.StructType) for n in f.dataType.names]
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in [*df.columns, *leaves]])
+
+
 def duplicate_record_report(raw: RawFeeds) -> DataFrame:
-    """Per fetch: records, exact copies of an earlier record and repeated key values."""
+    """Per fetch: records, exact copies of an earlier record and repeated key values.
+
+    Records of a fetch that share their key are compared by a hash of all columns, so
+    only that is shuffled and not the records."""
     def per_fetch(df, key):
-        cols = [c for c in df.columns]
-        copies = df.groupBy(*cols).agg(F.count("*").alias("n")).groupBy("fetch_id").agg(
-            F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("exact_copies"))
-        keys = df.groupBy("fetch_id", key).agg(F.count("*").alias("n")).groupBy("fetch_id").agg(
-            F.count_if(F.col("n") > 1).alias("repeated_keys"))
-        return copies.join(keys, "fetch_id")
+        # A fetch returns one page, so its records fit one task, and all counts follow from one shuffle.
+        same_key = Window.partitionBy("fetch_id", "key").orderBy("record")
+        records = df.select("fetch_id", F.col(key).alias("key"), _fingerprint(df).alias("record")).repartition("fetch_id")
+        return records.select(
+            "fetch_id", F.row_number().over(same_key).alias("n"),
+            (F.col("record") == F.lag("record").over(same_key)).alias("copy"),
+        ).groupBy("fetch_id").agg(F.count("*").alias("rows"), F.count_if("copy").alias("exact_copies"),
+                                  F.count_if(F.col("n") == 2).alias("repeated_keys"))
 
     parts = [per_fetch(raw.paris_feed, "stationcode"), per_fetch(raw.stands_feed, "number"),
              per_fetch(raw.gbfs_status, "station_id"), per_fetch(raw.gbfs_information, "station_id"),

@@ -8,7 +8,9 @@ import pytest
 
 from dockflow import jobs, schemas
 from dockflow.plans import operations as O
+from dockflow.plans import quality as Q
 from dockflow.plans.star import Star
+from dockflow.sources.tables import RawFeeds
 
 from . import scenario
 
@@ -166,3 +168,15 @@ def test_commune_code_repair(spark):
     assert {tuple(r) for r in O.commune_code_repair(O.station_communes(star)).collect()} == {
         ("1-accent", None, "10"), ("1-shared", "0", "21"), ("1-unknown", "99999", "40"), ("1-unnamed", None, "20"),
         ("2-shared", None, "20"), ("3-alone", "0", None), ("1-nowhere", "0", None)}
+
+
+def test_duplicate_report_tells_copies_from_records_with_nulls_elsewhere(spark):
+    def paris(fetch, code, mechanical, ebike, lon, lat):
+        return (fetch, code, "A", None, None, (lon, lat), "OUI", 10, 1, 5, mechanical, ebike, None)
+
+    rows = [paris(1, "a", 5, None, 2.0, None), paris(1, "a", None, 5, 2.0, None), paris(1, "a", 5, None, None, 2.0),
+            paris(1, "a", 5, None, 2.0, None), paris(1, "b", 1, 1, 2.0, 48.0), paris(2, "a", 5, None, 2.0, None),
+            paris(3, "c", 1, 1, 2.0, 48.0), paris(3, "c", 1, 1, 2.0, 48.0), paris(3, "c", 1, 1, 2.0, 48.0)]
+    tables = {n: spark.createDataFrame(rows if n == "paris_feed" else [], t) for n, t in schemas.RAW_TABLES.items()}
+    found = Q.duplicate_record_report(RawFeeds(**tables)).drop("feed")
+    assert {tuple(r) for r in found.collect()} == {(1, 5, 1, 1), (3, 3, 2, 1)}

@@ -105,3 +105,10 @@ def test_facts_shuffle_no_station_details(spark, tmp_path):
     assert scans and not [line for line in scans if "capacity" in line or "address" in line]
     for name in ("dim_station", "fact_statement"):
         assert sorted(map(repr, getattr(direct, name).collect())) == sorted(map(repr, getattr(staged, name).collect()))
+
+
+def test_duplicate_report_shuffles_no_whole_records(spark):
+    raw = RawFeeds.read(spark, data_dir("sf0.001"))
+    plan = _plan(Q.duplicate_record_report(raw))
+    exchanges = [block for block in plan.split("\n\n") if ") Exchange" in block]
+    assert exchanges and not [block for block in exchanges if "capacity" in block or "name#" in block]
