@@ -3,7 +3,9 @@ key resolution combines partial maxima before its shuffle, and the day map of th
 fact is broadcast."""
 
 import contextlib
+import datetime as dt
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from dockflow.operators import fetch_policy, normalize
 from dockflow.plans import reports as R
 from dockflow.plans import quality as Q
 from dockflow.plans.current import paris_docks_now
-from dockflow.plans.snapshots import Batches, Snapshots, statement_snapshot_rows
+from dockflow.plans.snapshots import Batches, Snapshots, station_snapshot_rows, statement_snapshot_rows
 from dockflow.plans.star import Star, days_for
 from dockflow.sources.tables import RawFeeds
 
@@ -112,3 +114,22 @@ def test_duplicate_report_shuffles_no_whole_records(spark):
     plan = _plan(Q.duplicate_record_report(raw))
     exchanges = [block for block in plan.split("\n\n") if ") Exchange" in block]
     assert exchanges and not [block for block in exchanges if "capacity" in block or "name#" in block]
+
+
+def test_station_snapshot_shuffles_no_codes(spark):
+    # Made-up stations: repeats within a run differ in name and commune, and one code holds a dash.
+    day, early, late = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 6), dt.datetime(2024, 5, 1, 18)
+    found = [("1", "7-a", "North", "Paris", "75101", late), ("1", "7-a", "South", None, "75056", late), ("1", "7-a", "West", "Paris", "75102", early),
+             ("1", "8", None, "Paris", "75103", late), ("1", "8", "East", "Paris", None, late), ("2", "7", "Quai", "Nantes", "44109", early)]
+    rows = [(f"{net}-{code}", code, name, city, commune, None, 2.5, 48.5, "OUI", day, 9, run) for net, code, name, city, commune, run in found]
+    stations = spark.createDataFrame(rows, "id string, code string, name string, city_name string, city_code string, address string, longitude float, "
+                                           "latitude float, status string, created_date date, capacity int, run_started_at timestamp")
+    want = {}
+    for r in sorted(rows, key=lambda r: (r[-1], *[(v is not None, v or "") for v in r[1:5]])):
+        want[r[0]] = r[:-1]
+    whole, communes = station_snapshot_rows(stations), station_snapshot_rows(stations, through="city_code")
+    assert sorted(map(tuple, whole.collect())) == sorted(want.values())
+    assert {r.id: r.city_code for r in communes.collect()} == {i: r[4] for i, r in want.items()}
+    for df in (whole, communes):
+        partial = [line for line in _plan(df).splitlines() if "partial_max" in line]
+        assert partial and not any(re.search(r"\bcode#", line) for line in partial)
